@@ -13,7 +13,6 @@ nonce on every evaluation and would otherwise re-wrap differently per action.
 
 from __future__ import annotations
 
-import os
 import secrets
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -126,10 +125,21 @@ def generate_keyring(
     return KeyRing(frame, (), {c: wrapped[c] for c in names})
 
 
-def _random_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        pdf["data_key"] = [os.urandom(DATA_KEY_BYTES) for _ in range(len(pdf))]
-        yield pdf
+def _random_key_adder(n_bytes: int):
+    """A ``mapInPandas`` function adding a fresh random ``data_key`` per row.
+
+    Built as a closure so that it travels to the Python workers by value and
+    needs no import of this package there.
+    """
+
+    def add_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import os as _os
+
+        for pdf in batches:
+            pdf["data_key"] = [_os.urandom(n_bytes) for _ in range(len(pdf))]
+            yield pdf
+
+    return add_keys
 
 
 def generate_group_keyring(
@@ -157,7 +167,7 @@ def generate_group_keyring(
         "column_name", F.explode(F.array(*[F.lit(c) for c in names]))
     )
     schema = T.StructType(pairs.schema.fields + [T.StructField("data_key", T.BinaryType())])
-    keyed = pairs.mapInPandas(_random_keys, schema)
+    keyed = pairs.mapInPandas(_random_key_adder(DATA_KEY_BYTES), schema)
     keyed.select(
         *[quoted(g) for g in group_cols],
         "column_name",

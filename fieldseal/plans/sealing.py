@@ -18,6 +18,7 @@ from fieldseal.session import fresh_path
 from fieldseal.sources.csv_files import read_csv, write_csv
 
 TYPED = ("birth_date", "credit_limit", "opened_at", "card_active")
+DAY_MICROS = 86_400_000_000
 
 
 def clear_and_keys(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -284,15 +285,13 @@ def late_record_routing(
     partitions of their past opening month."""
     clear = table(spark, tables_dir, "cardholder_records")
     output = output or fresh_path(spark, "late_records")
-    lag = F.col("ingested_at") - F.col("opened_at")
-    late = lag > F.expr(f"INTERVAL {int(lateness_days)} DAYS")
+    lag_micros = F.timestamp_diff("MICROSECOND", F.col("opened_at"), F.col("ingested_at"))
+    late = lag_micros > F.lit(int(lateness_days) * DAY_MICROS)
     routed = clear.withColumns(
         {
             "route": F.when(F.col("opened_at").isNull(), "no_event_time").when(late, "late").otherwise("on_time"),
             "opened_month": opened_month(F.col("opened_at")),
-            "lag_days": F.floor(
-                (F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.col("opened_at"))) / F.lit(86_400_000_000)
-            ).cast("bigint"),
+            "lag_days": F.floor(lag_micros / F.lit(DAY_MICROS)).cast("bigint"),
         }
     )
     (
