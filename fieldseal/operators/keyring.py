@@ -196,12 +196,14 @@ def resolve_keyring(df: DataFrame, columns: Sequence[str], master_keys: DataFram
     before the shuffle, so each key is unwrapped once however many cells use it
     and however skewed their spread.
     """
-    distinct = (
-        headers_in(df, columns)
-        .select("wrapped_key")
-        .filter(is_padded_base64(F.col("wrapped_key")))
-        .distinct()
-    )
+    distinct = headers_in(df, columns).select("wrapped_key")
+    return open_headers(distinct, master_keys)
+
+
+def open_headers(headers: DataFrame, master_keys: DataFrame) -> DataFrame:
+    """Distinct ``wrapped_key`` values of ``headers`` with the master key that
+    opens each: ``wrapped_key, key_id, data_key`` (both NULL when none does)."""
+    distinct = headers.select("wrapped_key").filter(is_padded_base64(F.col("wrapped_key"))).distinct()
     # A subquery may not sit inside a lambda, so the key list is projected first.
     with_keys = distinct.withColumn("__fs_master_keys", master_key_list(master_keys))
     opened = opener(from_base64(F.col("wrapped_key")), F.col("__fs_master_keys"))

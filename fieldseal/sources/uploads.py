@@ -57,14 +57,24 @@ def file_lines(files: DataFrame, id_col: str = "file_id", body_col: str = "body"
     lower-cased header names).
     """
     keep = keep or []
-    lines = files.select(
+    # Header names and the line array are computed before exploding, so the
+    # generated rows carry neither the body nor a per-line header parse.
+    split = files.select(
         quoted(id_col),
         *[quoted(k) for k in keep],
         header_names(quoted(body_col)).alias("names"),
-        F.posexplode(F.split(without_bom(quoted(body_col)), "\n", -1)).alias("pos", "raw"),
+        F.split(without_bom(quoted(body_col)), "\n", -1).alias("__lines"),
+    )
+    lines = split.select(
+        quoted(id_col),
+        *[quoted(k) for k in keep],
+        "names",
+        F.posexplode("__lines").alias("pos", "raw"),
     )
     lines = lines.filter(F.col("pos") > 0).withColumn("line", F.regexp_replace("raw", "\r$", ""))
-    lines = lines.filter(F.col("line") != "")
+    # One body is one row, so a huge upload is split into lines by one task;
+    # spreading the lines by (file, position) lets many tasks parse them.
+    lines = lines.filter(F.col("line") != "").repartition(quoted(id_col), F.col("pos"))
     fields = split_fields(F.col("line"))
     return lines.select(
         quoted(id_col),
