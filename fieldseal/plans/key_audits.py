@@ -308,3 +308,100 @@ def _reseal_report(spark: SparkSession, staged: DataFrame, keys: DataFrame, targ
         "record_id", "ssn_resealed", "card_resealed", "ssn_plain_kept", "card_plain_kept",
         "ssn_new_nonce", "card_new_nonce", "keys_made",
     )
+
+
+# Reference SQL (DuckDB dialect) for the keyless audits above.  Base64 checks
+# follow the cell rules: a length divisible by four and the standard alphabet
+# with at most two trailing '='; the decoded length follows from the text.
+
+
+def _padded_sql(x: str) -> str:
+    return f"(length({x}) % 4 = 0 AND regexp_full_match({x}, '[A-Za-z0-9+/]*={{0,2}}'))"
+
+
+def _decoded_len_sql(x: str) -> str:
+    return f"(length({x}) // 4 * 3 - CASE WHEN suffix({x}, '==') THEN 2 WHEN suffix({x}, '=') THEN 1 ELSE 0 END)"
+
+
+_PAYLOAD_SQL = "replace(replace(split_part(cell, '::', 2), chr(13), ''), chr(10), '')"
+
+_CELLS_SQL = """
+  SELECT 'ssn' AS column_name, ssn AS cell FROM sealed_records
+  UNION ALL
+  SELECT 'credit_card_number', credit_card_number FROM sealed_records
+"""
+
+GRANT_CONSISTENCY_CHECK_SQL = """
+SELECT g.reader, g.key_id, g.grants,
+       CASE WHEN m.key_id IS NULL THEN 'key_missing' WHEN g.grants > 1 THEN 'repeated' ELSE 'ok' END AS issue
+FROM (SELECT reader, key_id, count(*) AS grants FROM key_grants GROUP BY reader, key_id) g
+LEFT JOIN master_keys m ON g.key_id = m.key_id
+UNION ALL
+SELECT CAST(NULL AS VARCHAR), key_id, 0, 'ungranted'
+FROM master_keys WHERE key_id NOT IN (SELECT key_id FROM key_grants)
+"""
+
+DATA_KEY_VOLUME_CHECK_SQL = f"""
+WITH cells AS ({_CELLS_SQL})
+SELECT split_part(cell, '::', 1) AS wrapped_key,
+       count(DISTINCT cell) AS encryptions,
+       CAST(count(DISTINCT cell) AS DOUBLE) / 4294967296.0 AS share_of_limit,
+       count(DISTINCT cell) > 4294967296 AS over_limit
+FROM cells
+WHERE cell IS NOT NULL AND len(string_split(cell, '::')) = 2
+GROUP BY 1
+"""
+
+RELOADED_BATCH_DETECTION_SQL = """
+WITH copies AS (
+  SELECT source_path, count(*) AS n FROM sealed_records
+  GROUP BY record_id, source_path, first_last_name, ssn, credit_card_number
+)
+SELECT source_path, max(n) AS loads, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n) - count(*) AS BIGINT) AS extra_rows
+FROM copies GROUP BY source_path HAVING max(n) > 1
+"""
+
+CIPHERTEXT_LENGTH_PROFILE_SQL = f"""
+WITH cells AS ({_CELLS_SQL}),
+parts AS (
+  SELECT column_name, cell, {_PAYLOAD_SQL} AS p FROM cells
+  WHERE cell IS NOT NULL AND len(string_split(cell, '::')) = 2
+),
+sized AS (
+  SELECT column_name, cell, {_decoded_len_sql('p')} - 28 AS plain_bytes FROM parts WHERE {_padded_sql('p')}
+)
+SELECT column_name, CAST(plain_bytes AS INTEGER) AS plain_bytes, count(*) AS cells,
+       CAST(sum(length(cell)) AS BIGINT) AS stored_chars
+FROM sized WHERE plain_bytes >= 0 GROUP BY column_name, plain_bytes
+"""
+
+
+def _inspect_sql(column: str, prefix: str) -> str:
+    two = f"(len(string_split({column}, '::')) = 2)"
+    header = f"split_part({column}, '::', 1)"
+    payload = f"replace(replace(split_part({column}, '::', 2), chr(13), ''), chr(10), '')"
+    header_ok = f"({column} IS NOT NULL AND {two} AND {_padded_sql(header)})"
+    well = f"({header_ok} AND {_padded_sql(payload)} AND {_decoded_len_sql(payload)} >= 28)"
+    return f"""coalesce({well}, false) AS {prefix}_well_formed,
+       CASE WHEN {header_ok} THEN CAST({_decoded_len_sql(header)} AS INTEGER) END AS {prefix}_key_bytes,
+       CASE WHEN {well} THEN CAST({_decoded_len_sql(payload)} - 28 AS INTEGER) END AS {prefix}_body_bytes,
+       CASE WHEN {well} THEN lower(substr(hex(from_base64({payload})), 1, 24)) END AS {prefix}_nonce_hex"""
+
+
+ENVELOPE_INSPECT_SQL = f"""
+SELECT record_id,
+       {_inspect_sql('ssn', 'ssn')},
+       {_inspect_sql('credit_card_number', 'card')}
+FROM sealed_records
+"""
+
+NONCE_REUSE_AUDIT_SQL = f"""
+WITH cells AS (SELECT DISTINCT cell FROM ({_CELLS_SQL}) WHERE cell IS NOT NULL),
+parts AS (
+  SELECT cell, split_part(cell, '::', 1) AS wrapped_key, {_PAYLOAD_SQL} AS p FROM cells
+  WHERE len(string_split(cell, '::')) = 2
+)
+SELECT wrapped_key, lower(substr(hex(from_base64(p)), 1, 24)) AS nonce_hex, count(*) AS cells
+FROM parts WHERE {_padded_sql('p')} AND {_decoded_len_sql('p')} >= 28
+GROUP BY 1, 2 HAVING count(*) > 1
+"""

@@ -303,3 +303,25 @@ def late_record_routing(
         .parquet(output)
     )
     return routed.select("record_id", "route", "opened_month", "lag_days")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above that need no decryption.
+
+REDELIVERY_DEDUP_SQL = """
+SELECT record_id, any_value(source_path) AS source_path, any_value(first_last_name) AS first_last_name,
+       any_value(ssn) AS ssn, any_value(credit_card_number) AS credit_card_number,
+       any_value(birth_date) AS birth_date, any_value(credit_limit) AS credit_limit,
+       any_value(opened_at) AS opened_at, any_value(card_active) AS card_active,
+       any_value(notes) AS notes, any_value(ingested_at) AS ingested_at, count(*) AS copies
+FROM cardholder_records GROUP BY record_id
+"""
+
+LATE_RECORD_ROUTING_SQL = """
+SELECT record_id,
+       CASE WHEN opened_at IS NULL THEN 'no_event_time'
+            WHEN date_diff('microsecond', opened_at, ingested_at) > 30 * 86400000000 THEN 'late'
+            ELSE 'on_time' END AS route,
+       CAST(date_trunc('month', opened_at) AS DATE) AS opened_month,
+       CAST(floor(date_diff('microsecond', opened_at, ingested_at) / 86400000000.0) AS BIGINT) AS lag_days
+FROM cardholder_records
+"""

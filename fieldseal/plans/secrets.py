@@ -96,3 +96,21 @@ def derived_key_roundtrip(spark: SparkSession, tables_dir: str, secret_id: int |
     for cell in cells.values():
         opens_other = opens_other | F.coalesce(F.col(cell + "_other").isNotNull() & F.col(cell).isNotNull(), F.lit(False))
     return tried.select("record_id", "ssn", "credit_card_number", opens_other.alias("other_salt_opens"))
+
+
+# Reference SQL (DuckDB dialect) for the reuse audit above.
+
+PASSPHRASE_REUSE_AUDIT_SQL = """
+WITH p AS (SELECT * FROM passphrases WHERE passphrase IS NOT NULL),
+held AS (
+  SELECT passphrase, list_sort(list(secret_id)) AS secret_ids, list_sort(list(DISTINCT owner)) AS owners
+  FROM p GROUP BY passphrase HAVING count(*) >= 2
+),
+pairs AS (
+  SELECT passphrase, sum(n * (n - 1) // 2) AS same_key_pairs
+  FROM (SELECT passphrase, salt, count(*) AS n FROM p WHERE salt IS NOT NULL GROUP BY passphrase, salt)
+  GROUP BY passphrase
+)
+SELECT secret_ids, owners, CAST(coalesce(same_key_pairs, 0) AS BIGINT) AS same_key_pairs
+FROM held LEFT JOIN pairs USING (passphrase)
+"""

@@ -305,3 +305,8 @@ def cell_line_break_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
         "card_same",
         *[strip_line_breaks(F.col(f"__old_{c}")).alias(c) for c in PROTECTED],
     )
+
+
+# Reference SQL (DuckDB dialect) for the keyless scan above.
+
+TABLE_SCAN_SQL = "SELECT record_id, first_last_name, ssn, credit_card_number FROM sealed_records"

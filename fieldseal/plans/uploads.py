@@ -346,3 +346,35 @@ def csv_scan_paths(spark: SparkSession, tables_dir: str, output: str | None = No
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce("malformed", F.lit(0)).cast("bigint").alias("malformed"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what some jobs above return, used to
+# test them against an independent engine over the same tables.
+
+CSV_HEADER_VALIDATION_SQL = """
+WITH h AS (
+  SELECT file_id,
+         regexp_replace(split_part(regexp_replace(body, '^' || chr(65279), ''), chr(10), 1), chr(13) || '$', '') AS header
+  FROM landing_files
+), n AS (
+  SELECT file_id, header,
+         list_transform(string_split(header, ','), lambda x: trim(x)) AS names
+  FROM h
+)
+SELECT file_id, header,
+       list_contains(list_transform(names, lambda x: lower(x)), 'first_last_name')
+         AND list_contains(list_transform(names, lambda x: lower(x)), 'ssn')
+         AND list_contains(list_transform(names, lambda x: lower(x)), 'credit_card_number') AS has_required,
+       list_filter(names, lambda x: lower(x) NOT IN ('first_last_name', 'ssn', 'credit_card_number')) AS extra_columns,
+       header = 'first_last_name,ssn,credit_card_number' AS exact
+FROM n
+"""
+
+LANDING_FILE_DEDUP_SQL = """
+SELECT file_id, path, CASE WHEN first_id <> file_id THEN first_id END AS duplicate_of
+FROM (
+  SELECT file_id, path,
+         first_value(file_id) OVER (PARTITION BY path, body ORDER BY arrived_at, file_id) AS first_id
+  FROM landing_files
+)
+"""

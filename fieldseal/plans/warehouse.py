@@ -168,3 +168,10 @@ def upsert_sealed_by_record(
 
 def fresh_ring(spark: SparkSession, master_keys: DataFrame, key_id: str = KEY_ID) -> KeyRing:
     return generate_keyring(spark, master_keys, key_id, list(PROTECTED))
+
+
+# Reference SQL (DuckDB dialect): a CSV round trip must give back its source.
+
+CSV_SINK_SQL = "SELECT * FROM cardholder_records"
+
+SEALED_CSV_EXPORT_SQL = "SELECT * FROM sealed_records"
