@@ -14,5 +14,19 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least one partition per core.
+
+    Per-row AES work is CPU-bound, and a table stored in a few large files is
+    read by as few tasks.  Tables that already have enough partitions (any
+    large table) are returned unchanged, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def sealed_and_keys(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return table(spark, tables_dir, "sealed_records"), table(spark, tables_dir, "master_keys")
+    """The sealed table, spread for decryption, and the master keys."""
+    return spread(table(spark, tables_dir, "sealed_records")), table(spark, tables_dir, "master_keys")

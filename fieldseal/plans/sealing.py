@@ -13,7 +13,7 @@ from fieldseal.operators.columns import decrypt_columns, encrypt_columns, random
 from fieldseal.operators.envelope import seal, unseal
 from fieldseal.operators.keyring import generate_group_keyring, generate_keyring
 from fieldseal.operators.verify import compare
-from fieldseal.plans.common import PROTECTED, STATUS_NAMES, table
+from fieldseal.plans.common import PROTECTED, STATUS_NAMES, spread, table
 from fieldseal.session import fresh_path
 from fieldseal.sources.csv_files import read_csv, write_csv
 
@@ -22,7 +22,8 @@ DAY_MICROS = 86_400_000_000
 
 
 def clear_and_keys(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return table(spark, tables_dir, "cardholder_records"), table(spark, tables_dir, "master_keys")
+    """The clear records, spread for encryption, and the master keys."""
+    return spread(table(spark, tables_dir, "cardholder_records")), table(spark, tables_dir, "master_keys")
 
 
 def envelope_encrypt(spark: SparkSession, tables_dir: str, key_id: str = "mk-pci-2025") -> DataFrame:
@@ -35,7 +36,7 @@ def envelope_encrypt(spark: SparkSession, tables_dir: str, key_id: str = "mk-pci
 
 def encrypt_with_key(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
     """Append ssn_encrypted and card_encrypted under one supplied key, with cell lengths."""
-    clear = table(spark, tables_dir, "cardholder_records")
+    clear = spread(table(spark, tables_dir, "cardholder_records"))
     out = encrypt_columns(
         clear, PROTECTED, key or random_key(), names={"ssn": "ssn_encrypted", "credit_card_number": "card_encrypted"}
     )
@@ -117,7 +118,7 @@ def long_text_roundtrip(spark: SparkSession, tables_dir: str, key_id: str = "mk-
 def supplied_key_roundtrip(spark: SparkSession, tables_dir: str, key: bytes | None = None, output: str | None = None) -> DataFrame:
     """Encrypt ssn and card number under one key, write CSV, read it back and
     decrypt; returns recovered values and stored cell facts."""
-    clear = table(spark, tables_dir, "cardholder_records")
+    clear = spread(table(spark, tables_dir, "cardholder_records"))
     key = key or random_key()
     output = output or fresh_path(spark, "supplied_key_csv")
     write_csv(encrypt_columns(clear, PROTECTED, key), output)

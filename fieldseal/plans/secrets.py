@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldseal.operators.columns import decrypt_columns, encrypt_columns
 from fieldseal.operators.derive import SALT_BYTES, derive_key_column, derive_keys
-from fieldseal.plans.common import PROTECTED, table
+from fieldseal.plans.common import PROTECTED, spread, table
 from fieldseal.session import fresh_path
 
 
@@ -73,7 +73,7 @@ def derived_key_roundtrip(spark: SparkSession, tables_dir: str, secret_id: int |
     stored passphrase; also check that the same passphrase with its salt
     reversed gives a key that opens nothing."""
     secrets = table(spark, tables_dir, "passphrases")
-    clear = table(spark, tables_dir, "cardholder_records")
+    clear = spread(table(spark, tables_dir, "cardholder_records"))
     one = chosen_secret(secrets, secret_id)
     keys = one.select(
         derive_key_column(F.col("passphrase"), F.col("salt"))["key"].alias("k"),

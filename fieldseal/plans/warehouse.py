@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldseal.operators.envelope import seal, unseal
 from fieldseal.operators.keyring import KeyRing, generate_keyring, resolve_keyring
 from fieldseal.operators.sql_function import register_decrypt_function, register_live_decrypt_function
-from fieldseal.plans.common import PROTECTED, sealed_and_keys, table
+from fieldseal.plans.common import PROTECTED, sealed_and_keys, spread, table
 from fieldseal.session import fresh_name, fresh_path
 from fieldseal.sources.csv_files import read_csv, write_csv
 from fieldseal.sources.warehouse import create_table, load_table, read_positional
@@ -28,7 +28,7 @@ def roundtrip_csv(spark: SparkSession, df: DataFrame, output: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The clear records written to a CSV folder and read back typed."""
-    clear = table(spark, tables_dir, "cardholder_records")
+    clear = spread(table(spark, tables_dir, "cardholder_records"))
     return roundtrip_csv(spark, clear, output or fresh_path(spark, "clear_csv"))
 
 
