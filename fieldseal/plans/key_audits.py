@@ -17,6 +17,7 @@ from fieldseal.functions.codec import (
 )
 from fieldseal.operators.envelope import inspect_cells, rewrap_headers, seal, unseal
 from fieldseal.operators.keyring import generate_group_keyring, generate_keyring, master_key_of, resolve_keyring
+from fieldseal.operators.lookup import lookup_join
 from fieldseal.operators.targets import quoted
 from fieldseal.plans.common import PROTECTED, STATUS_NAMES, sealed_and_keys, table
 from fieldseal.session import fresh_path, reliable_checkpoint
@@ -88,7 +89,8 @@ def key_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_header = cells.groupBy("wrapped_key", "source_path").agg(
         F.count(F.lit(1)).alias("cells"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
     )
-    attributed = per_header.join(F.broadcast(ring), "wrapped_key", "left")
+    ring = ring.withColumnRenamed("wrapped_key", "__ring_key")
+    attributed = lookup_join(per_header, ring, ["wrapped_key"], ["__ring_key"]).drop("__ring_key")
     usage = attributed.groupBy("key_id").agg(
         F.count_distinct("source_path").alias("files"),
         F.sum("cells").alias("cells"),

@@ -188,10 +188,15 @@ def crypto_erase_by_key(spark: SparkSession, tables_dir: str, withdrawn: str = "
 
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """First ``n`` decrypted rows in record_id order, values in full."""
+    """First ``n`` decrypted rows in record_id order, values in full.
+
+    The rows are chosen first (a top-k per task, then a merge) and only they
+    are decrypted, with a ring resolved from their own headers.
+    """
     sealed, keys = sealed_and_keys(spark, tables_dir)
-    out = unseal(sealed, PROTECTED, keys, on_error="null")
-    return out.select("record_id", "first_last_name", "ssn", "credit_card_number").orderBy("record_id").limit(n)
+    top = sealed.select("record_id", "first_last_name", *PROTECTED).orderBy("record_id").limit(n)
+    out = unseal(top, PROTECTED, keys, on_error="null")
+    return out.select("record_id", "first_last_name", "ssn", "credit_card_number").orderBy("record_id")
 
 
 def first_row(spark: SparkSession, tables_dir: str, column: str = "ssn") -> DataFrame:

@@ -320,22 +320,21 @@ def csv_scan_paths(spark: SparkSession, tables_dir: str, output: str | None = No
         .text(f"{output}/files")
     )
     chosen = stored.filter("__ok").select("path", "__dir")
-    paths = [f"{output}/files/__dir={d}" for (d,) in chosen.select("__dir").collect()]
-    if not paths:
-        return spark.createDataFrame([], "path string, rows bigint, malformed bigint")
     raw = read_csv(
         spark,
-        paths,
-        schema="first_last_name string, ssn string, credit_card_number string, _corrupt string",
+        f"{output}/files",
+        schema="first_last_name string, ssn string, credit_card_number string, _corrupt string, __dir string",
         multi_line=False,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="_corrupt",
         encoding="UTF-8",
     )
+    # Joining on the folder column prunes the scan to the chosen files.
+    raw = raw.join(chosen.select("__dir"), "__dir", "left_semi")
     # Spark reads the corrupt-record column only beside a data column, so the
     # parsed rows are stored with one before they are counted.
     raw.select(
-        F.regexp_extract(F.col("_metadata.file_path"), "__dir=([0-9a-f]+)", 1).alias("__dir"),
+        "__dir",
         F.col("_corrupt").isNotNull().alias("__bad"),
         F.col("first_last_name"),
     ).write.parquet(f"{output}/parsed")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldseal.operators.envelope import seal, unseal
 from fieldseal.operators.keyring import KeyRing, generate_keyring, resolve_keyring
+from fieldseal.operators.lookup import lookup_join
 from fieldseal.operators.sql_function import register_decrypt_function, register_live_decrypt_function
 from fieldseal.plans.common import PROTECTED, sealed_and_keys, spread, table
 from fieldseal.session import fresh_name, fresh_path
@@ -60,7 +61,8 @@ def load_batches(spark: SparkSession, tables_dir: str, output: str) -> tuple[str
     rows = read_positional(spark, f"{output}/batches", len(LOADED_COLUMNS))
     rows = rows.withColumn("file", F.regexp_extract("file_path", "file=([0-9a-f]+)", 1))
     report = load_table(spark, name, rows.drop("file_path").withColumnRenamed("file", "file_path"))
-    report = report.join(F.broadcast(names.withColumnRenamed("file", "file_path")), "file_path").select(
+    names = names.withColumnRenamed("file", "__file")
+    report = lookup_join(report, names, ["file_path"], ["__file"], how="inner").select(
         "source_path", "loaded", "rejected"
     )
     return name, report
