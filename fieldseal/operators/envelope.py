@@ -107,8 +107,11 @@ def attach_data_keys(
     """
     if "key_id" not in ring.columns:
         ring = ring.withColumn("key_id", F.lit(None).cast("string"))
-    openable = ring.filter(F.col("data_key").isNotNull()).select("wrapped_key", "data_key", "key_id")
-    openable, rows = pinned(openable)
+    # The ring is materialised before rows without a key are dropped: a filter on
+    # the unwrapped key would otherwise be pushed below the de-duplication of
+    # headers and unwrap once per cell instead of once per distinct key.
+    materialised, rows = pinned(ring.select("wrapped_key", "data_key", "key_id"))
+    openable = materialised.filter(F.col("data_key").isNotNull())
     out, key_cols = df, []
     for i, p in enumerate(parsed):
         rk, dk, kid = f"__fs_k{i}_w", f"__fs_k{i}_d", f"__fs_k{i}_d_id"
@@ -228,7 +231,10 @@ def rewrap_headers(
     targets = resolve_targets(df, columns)
     if ring is None:
         ring = resolve_keyring(df, targets, master_keys)
-    mapping = ring.filter(F.col("data_key").isNotNull()).select(
+    # Materialised first, so that the key filter is not pushed below the
+    # de-duplication of headers (see attach_data_keys).
+    opened = reliable_checkpoint(ring.select("wrapped_key", "data_key"))
+    mapping = opened.filter(F.col("data_key").isNotNull()).select(
         "wrapped_key", to_base64(gcm_encrypt(F.col("data_key"), target_key)).alias("new_wrapped_key")
     )
     mapping = reliable_checkpoint(mapping)

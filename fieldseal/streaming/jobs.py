@@ -112,7 +112,7 @@ def stream_seal_key_per_batch(
 def fixed_ring(sealed: DataFrame, master_keys: DataFrame) -> DataFrame:
     """Every data key a master key opens among the headers of ``sealed``,
     resolved once and stored so the stream sees fixed keys."""
-    return reliable_checkpoint(resolve_keyring(sealed, PROTECTED, master_keys).filter(F.col("data_key").isNotNull()))
+    return reliable_checkpoint(resolve_keyring(sealed, PROTECTED, master_keys)).filter(F.col("data_key").isNotNull())
 
 
 def stream_try_decrypt(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
