@@ -132,20 +132,16 @@ def classify_files(files: DataFrame) -> DataFrame:
 def accepted_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lines of accepted files: (good lines with the three fields by name,
     quarantined lines with their reason)."""
-    outcomes = classify_files(files)
-    accepted = files.join(outcomes.filter(F.col("outcome") == "accepted").select("file_id"), "file_id", "left_semi")
-    checked = line_checks(accepted)
-    good = checked.filter(F.col("reason").isNull()).select(
-        "file_id", "line_no", *[field_named(r).alias(r) for r in REQUIRED]
-    )
-    bad = checked.filter(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "field_count", "header_count")
-    return good, bad
+    return accepted_lines_with(files, classify_files(files))
 
 
-def seal_lines(good: DataFrame, master_keys: DataFrame, key_id: str, keyring_location: str) -> DataFrame:
+def seal_lines(
+    good: DataFrame, file_ids: DataFrame, master_keys: DataFrame, key_id: str, keyring_location: str
+) -> DataFrame:
     """Seal ssn and credit_card_number of parsed lines under a fresh data key
-    per column and file."""
-    ring = generate_group_keyring(good.select("file_id"), master_keys, key_id, ["ssn", "credit_card_number"], location=keyring_location)
+    per column and file; ``file_ids`` lists the files to make keys for, so the
+    ring is made without parsing any line."""
+    ring = generate_group_keyring(file_ids.select("file_id"), master_keys, key_id, ["ssn", "credit_card_number"], location=keyring_location)
     staged = good.withColumns(
         {"ssn_len": F.octet_length("ssn").cast("int"), "card_len": F.octet_length("credit_card_number").cast("int")}
     )
@@ -169,10 +165,12 @@ def seal_landing_uploads(spark: SparkSession, tables_dir: str, key_id: str = KEY
     files = table(spark, tables_dir, "landing_files")
     keys = table(spark, tables_dir, "master_keys")
     output = output or fresh_path(spark, "sealed_uploads")
-    good, bad = accepted_lines(files)
-    seal_lines(good, keys, key_id, f"{output}/keyring").write.parquet(f"{output}/sealed")
+    outcomes = classify_files(files)
+    good, bad = accepted_lines_with(files, outcomes, staging=f"{output}/lines")
+    accepted = outcomes.filter(F.col("outcome") == "accepted")
+    seal_lines(good, accepted, keys, key_id, f"{output}/keyring").write.parquet(f"{output}/sealed")
     bad.write.parquet(f"{output}/quarantine")
-    classify_files(files).filter(F.col("outcome") != "accepted").write.parquet(f"{output}/skipped")
+    outcomes.filter(F.col("outcome") != "accepted").write.parquet(f"{output}/skipped")
     return spark.read.parquet(f"{output}/sealed")
 
 
@@ -224,9 +222,10 @@ def seal_increment(
     # Re-sends are judged against every file that arrived before, committed or not.
     outcomes = classify_files(files)
     batch = chunked.filter(F.col("chunk").isin(todo))
-    good, bad = accepted_lines_with(batch, outcomes)
     run_id = fresh_path(spark, "run").rsplit("/", 1)[-1]
-    sealed = seal_lines(good, master_keys, key_id, f"{root}/keyrings/{run_id}")
+    good, bad = accepted_lines_with(batch, outcomes, staging=f"{root}/lines/{run_id}")
+    accepted = batch.select("file_id").join(outcomes.filter(F.col("outcome") == "accepted"), "file_id", "left_semi")
+    sealed = seal_lines(good, accepted, master_keys, key_id, f"{root}/keyrings/{run_id}")
     chunk_of = batch.select("file_id", "chunk")
     (
         sealed.join(chunk_of, "file_id")
@@ -253,13 +252,22 @@ def seal_increment(
     return todo
 
 
-def accepted_lines_with(files: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """As :func:`accepted_lines`, with outcomes judged over all files."""
+def accepted_lines_with(
+    files: DataFrame, outcomes: DataFrame, staging: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """As :func:`accepted_lines`, with outcomes judged over all files.
+
+    With ``staging`` the checked lines are written there once and both results
+    read from it, so every line is parsed once however many outputs use it.
+    """
     accepted = files.join(outcomes.filter(F.col("outcome") == "accepted").select("file_id"), "file_id", "left_semi")
-    checked = line_checks(accepted)
-    good = checked.filter(F.col("reason").isNull()).select(
-        "file_id", "line_no", *[field_named(r).alias(r) for r in REQUIRED]
+    checked = line_checks(accepted).select(
+        "file_id", "line_no", "reason", "field_count", "header_count", *[field_named(r).alias(r) for r in REQUIRED]
     )
+    if staging is not None:
+        checked.write.parquet(staging)
+        checked = files.sparkSession.read.parquet(staging)
+    good = checked.filter(F.col("reason").isNull()).select("file_id", "line_no", *REQUIRED)
     bad = checked.filter(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "field_count", "header_count")
     return good, bad
 

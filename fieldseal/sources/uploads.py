@@ -27,8 +27,12 @@ def without_bom(body: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of one CSV line, quotes removed and doubled quotes undone."""
-    raw = F.split(line, _OUTSIDE_QUOTES_COMMA, -1)
+    """Fields of one CSV line, quotes removed and doubled quotes undone.
+
+    Lines without a quote, the common case, are split on every comma; only
+    lines holding quotes pay for the quote-aware pattern.
+    """
+    raw = F.when(line.contains('"'), F.split(line, _OUTSIDE_QUOTES_COMMA, -1)).otherwise(F.split(line, ",", -1))
 
     def unquote(f: Column) -> Column:
         is_quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
