@@ -62,27 +62,43 @@ def envelope_decrypt_strict(sealed: DataFrame, master_keys: DataFrame) -> DataFr
     return unseal(sealed, PROTECTED, master_keys, on_error="raise").select("record_id", "ssn", "credit_card_number")
 
 
+def per_column(df: DataFrame, columns: dict[str, dict[str, F.Column]]) -> DataFrame:
+    """One row per protected column from a single pass: ``columns`` maps each
+    column name to the per-row values the report aggregates."""
+    fields = list(next(iter(columns.values())))
+    cells = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(c).alias("column_name"), *[v.alias(k) for k, v in values.items()])
+                for c, values in columns.items()
+            ]
+        )
+    )
+    return df.select(cells.alias("x")).select("x.column_name", *[f"x.{k}" for k in fields])
+
+
 def mixed_batch_report(original: DataFrame, sealed: DataFrame, master_keys: DataFrame) -> DataFrame:
     """Per protected column of a table sealed in separate batches: distinct wrapped
     keys, cells recovered and cells lost.  Rows are paired by record_id, whose
-    copies hold equal values."""
+    copies hold equal values; the decryption runs once for both columns."""
     opened = unseal(
         sealed.withColumns({f"__h_{c}": header_of(F.col(c)) for c in PROTECTED}), PROTECTED, master_keys
     )
     source = original.select("record_id", *[F.col(c).alias(f"__src_{c}") for c in PROTECTED]).dropDuplicates(["record_id"])
     paired = opened.join(source, "record_id", "left")
-    rows = []
-    for c in PROTECTED:
-        good = F.col(c).eqNullSafe(F.col(f"__src_{c}")) & F.col(c).isNotNull()
-        rows.append(
-            paired.agg(
-                F.lit(c).alias("column_name"),
-                F.count_distinct(F.col(f"__h_{c}")).alias("distinct_headers"),
-                F.count_if(F.col(f"__src_{c}").isNotNull() & good).alias("recovered"),
-                F.count_if(F.col(f"__src_{c}").isNotNull() & ~good).alias("lost"),
-            )
-        )
-    return rows[0].unionByName(rows[1])
+    cells = per_column(
+        paired,
+        {
+            c: {"header": F.col(f"__h_{c}"), "value": F.col(c), "source": F.col(f"__src_{c}")}
+            for c in PROTECTED
+        },
+    )
+    good = F.col("value").eqNullSafe(F.col("source")) & F.col("value").isNotNull()
+    return cells.groupBy("column_name").agg(
+        F.count_distinct("header").alias("distinct_headers"),
+        F.count_if(F.col("source").isNotNull() & good).alias("recovered"),
+        F.count_if(F.col("source").isNotNull() & ~good).alias("lost"),
+    )
 
 
 def typed_column_roundtrip(spark: SparkSession, tables_dir: str, key_id: str = "mk-pci-2025", output: str | None = None) -> DataFrame:
@@ -177,21 +193,15 @@ def plaintext_exposure_check(spark: SparkSession, tables_dir: str, key_id: str =
     stored = read_csv(spark, output, schema="record_id bigint, ssn string, credit_card_number string")
     source = clear.select("record_id", *[F.col(c).alias(f"__src_{c}") for c in PROTECTED]).dropDuplicates(["record_id"])
     paired = stored.join(source, "record_id", "left")
-    rows = []
-    for c in PROTECTED:
-        src, cell = F.col(f"__src_{c}"), F.col(c)
-        mismatch = src.isNull() != cell.isNull()
-        leak = src.rlike("[- ]") & F.coalesce(F.instr(cell, src) > 0, F.lit(False))
-        rows.append(
-            paired.agg(
-                F.lit(c).alias("column_name"),
-                F.count(src).alias("cells"),
-                (F.count_if(mismatch) == 0).alias("same_nulls"),
-                F.count_distinct(cell).alias("distinct_cells"),
-                F.count_if(F.coalesce(leak, F.lit(False))).alias("hyphen_leaks"),
-            )
-        )
-    return rows[0].unionByName(rows[1])
+    cells = per_column(paired, {c: {"src": F.col(f"__src_{c}"), "cell": F.col(c)} for c in PROTECTED})
+    src, cell = F.col("src"), F.col("cell")
+    leak = src.rlike("[- ]") & F.coalesce(F.instr(cell, src) > 0, F.lit(False))
+    return cells.groupBy("column_name").agg(
+        F.count(src).alias("cells"),
+        (F.count_if(src.isNull() != cell.isNull()) == 0).alias("same_nulls"),
+        F.count_distinct(cell).alias("distinct_cells"),
+        F.count_if(F.coalesce(leak, F.lit(False))).alias("hyphen_leaks"),
+    )
 
 
 def bound_cell_seal(spark: SparkSession, tables_dir: str, key_id: str = "mk-pci-2025") -> DataFrame:
