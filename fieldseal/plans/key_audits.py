@@ -312,7 +312,7 @@ def _reseal_report(spark: SparkSession, staged: DataFrame, keys: DataFrame, targ
     )
 
 
-# Reference SQL (DuckDB dialect) for the keyless audits above.  Base64 checks
+# Equivalent SQL (DuckDB dialect) for the keyless audits above.  Base64 checks
 # follow the cell rules: a length divisible by four and the standard alphabet
 # with at most two trailing '='; the decoded length follows from the text.
 

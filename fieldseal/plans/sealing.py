@@ -320,7 +320,7 @@ def late_record_routing(
     return routed.select("record_id", "route", "opened_month", "lag_days")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above that need no decryption.
+# Equivalent SQL (DuckDB dialect) for the jobs above that need no decryption.
 
 REDELIVERY_DEDUP_SQL = """
 SELECT record_id, any_value(source_path) AS source_path, any_value(first_last_name) AS first_last_name,

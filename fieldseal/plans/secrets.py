@@ -98,7 +98,7 @@ def derived_key_roundtrip(spark: SparkSession, tables_dir: str, secret_id: int |
     return tried.select("record_id", "ssn", "credit_card_number", opens_other.alias("other_salt_opens"))
 
 
-# Reference SQL (DuckDB dialect) for the reuse audit above.
+# Equivalent SQL (DuckDB dialect) for the reuse audit above.
 
 PASSPHRASE_REUSE_AUDIT_SQL = """
 WITH p AS (SELECT * FROM passphrases WHERE passphrase IS NOT NULL),

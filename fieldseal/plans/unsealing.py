@@ -312,6 +312,6 @@ def cell_line_break_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the keyless scan above.
+# Equivalent SQL (DuckDB dialect) for the keyless scan above.
 
 TABLE_SCAN_SQL = "SELECT record_id, first_last_name, ssn, credit_card_number FROM sealed_records"

@@ -355,7 +355,7 @@ def csv_scan_paths(spark: SparkSession, tables_dir: str, output: str | None = No
     )
 
 
-# Reference SQL (DuckDB dialect) stating what some jobs above return, used to
+# Equivalent SQL (DuckDB dialect) stating what some jobs above return, used to
 # test them against an independent engine over the same tables.
 
 CSV_HEADER_VALIDATION_SQL = """

@@ -172,7 +172,7 @@ def fresh_ring(spark: SparkSession, master_keys: DataFrame, key_id: str = KEY_ID
     return generate_keyring(spark, master_keys, key_id, list(PROTECTED))
 
 
-# Reference SQL (DuckDB dialect): a CSV round trip must give back its source.
+# Equivalent SQL (DuckDB dialect): a CSV round trip must give back its source.
 
 CSV_SINK_SQL = "SELECT * FROM cardholder_records"
 

@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with equivalent SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_duckdb_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert normalised(job(spark, tables_dir).collect()) == normalised(duckdb_rows(tables_dir, sql))

@@ -86,3 +86,18 @@ def test_plans_carry_no_key_bytes(spark, cells, master_keys):
     plan = unseal(cells, ["cell"], master_keys)._jdf.queryExecution().toString()
     assert MASTER.hex() not in plan.lower()
     assert "pythonudf" not in plan.lower().replace("_", "")
+
+
+def test_sealing_plan_carries_no_data_key(spark):
+    from fieldseal.operators.envelope import seal
+    from fieldseal.operators.keyring import generate_keyring
+
+    keys = spark.createDataFrame([("mk-test", MASTER)], "key_id string, master_key binary")
+    ring = generate_keyring(spark, keys, "mk-test", ["v"])
+    plain = [bytes(r.data_key) for r in ring.frame.collect()]
+    df = spark.createDataFrame([("a",), ("b",)], "v string")
+    sealed = seal(df, ["v"], ring)
+    plan = sealed._jdf.queryExecution().toString().lower()
+    assert all(k.hex() not in plan for k in plain)
+    assert all(str(list(k))[1:-1].replace(" ", "") not in plan.replace(" ", "") for k in plain)
+    assert sealed.count() == 2

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against the laws they promise and
+"""Jobs without equivalent SQL, checked against the laws they promise and
 against brute-force results computed in Python from their own outputs."""
 
 from __future__ import annotations
