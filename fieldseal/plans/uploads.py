@@ -339,12 +339,13 @@ def csv_scan_paths(spark: SparkSession, tables_dir: str, output: str | None = No
     )
     # Joining on the folder column prunes the scan to the chosen files.
     raw = raw.join(chosen.select("__dir"), "__dir", "left_semi")
-    # Spark reads the corrupt-record column only beside a data column, so the
-    # parsed rows are stored with one before they are counted.
+    # The parser checks a line's field count only against the columns it is
+    # asked for, and reads the corrupt-record column only beside data columns,
+    # so all three are stored with the flag before the rows are counted.
     raw.select(
         "__dir",
         F.col("_corrupt").isNotNull().alias("__bad"),
-        F.col("first_last_name"),
+        *REQUIRED,
     ).write.parquet(f"{output}/parsed")
     rows = spark.read.parquet(f"{output}/parsed")
     counts = rows.groupBy("__dir").agg(F.count(F.lit(1)).alias("rows"), F.count_if("__bad").alias("malformed"))

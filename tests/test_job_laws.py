@@ -158,3 +158,44 @@ def test_streams_lose_and_repeat_nothing(spark, small):
     tolerant = sorted(tuple(r) for r in unsealing.scoped_decrypt(spark, small, reader="__nobody__").collect())
     streamed = streaming.stream_try_decrypt(spark, small).count()
     assert streamed == len(tolerant)
+
+
+def _python_lines(spark, tables_dir):
+    """Every upload line parsed with Python's csv module, the independent check."""
+    import csv
+
+    out = []
+    for r in table(spark, tables_dir, "landing_files").collect():
+        body = r.body[1:] if r.body.startswith("﻿") else r.body
+        lines = body.split("\n")
+        names = [h.strip().lower() for h in next(csv.reader([lines[0].rstrip("\r")]))]
+        for number, raw in enumerate(lines[1:], start=2):
+            line = raw[:-1] if raw.endswith("\r") else raw
+            if line:
+                out.append((r.file_id, r.path, number, names, next(csv.reader([line]))))
+    return out
+
+
+def test_upload_parsing_matches_python_csv(spark, tables_dir):
+    expected = _python_lines(spark, tables_dir)
+    exact = ["first_last_name", "ssn", "credit_card_number"]
+    scan = {(f, n, *fields) for f, _, n, names, fields in expected if names == exact and len(fields) == 3}
+    assert {tuple(r) for r in uploads.csv_scan(spark, tables_dir).collect()} == scan
+    bad = {
+        (f, n, "too_few_fields" if len(fields) < len(names) else "too_many_fields", len(fields), len(names))
+        for f, _, n, names, fields in expected
+        if len(fields) != len(names)
+    }
+    assert {tuple(r) for r in uploads.csv_line_quarantine(spark, tables_dir).collect()} == bad
+
+
+def test_csv_scan_paths_counts_every_line(spark, tables_dir):
+    exact = ["first_last_name", "ssn", "credit_card_number"]
+    rows, malformed = defaultdict(int), defaultdict(int)
+    seen = {}
+    for f, path, n, names, fields in _python_lines(spark, tables_dir):
+        if names == exact and seen.setdefault(path, f) == f:
+            rows[path] += 1
+            malformed[path] += len(fields) != 3
+    got = {r.path: (r.rows, r.malformed) for r in uploads.csv_scan_paths(spark, tables_dir).collect()}
+    assert {p: v for p, v in got.items() if v != (0, 0)} == {p: (rows[p], malformed[p]) for p in rows}
