@@ -199,3 +199,64 @@ def test_csv_scan_paths_counts_every_line(spark, tables_dir):
             malformed[path] += len(fields) != 3
     got = {r.path: (r.rows, r.malformed) for r in uploads.csv_scan_paths(spark, tables_dir).collect()}
     assert {p: v for p, v in got.items() if v != (0, 0)} == {p: (rows[p], malformed[p]) for p in rows}
+
+
+def _cell_len(value):
+    return None if value is None else 4 * math.ceil((len(value.encode()) + 28) / 3)
+
+
+def test_sql_and_warehouse_jobs_match_statuses(spark, tables_dir):
+    from collections import Counter
+
+    from fieldseal.functions.status import MESSAGES
+    from fieldseal.plans import warehouse
+
+    sealed = table(spark, tables_dir, "sealed_records").collect()
+    opened = {}
+    for r in unsealing.unseal_sealed_table(spark, tables_dir).collect():
+        opened.setdefault(r.record_id, (r.ssn, r.ssn_status, r.credit_card_number, r.card_status))
+
+    def text(value, status):
+        return value if status == "ok" else (None if status == "null" else MESSAGES[status])
+
+    def row(r):
+        v = opened[r.record_id]
+        return (r.first_last_name, text(v[0], v[1]), text(v[2], v[3]))
+
+    expected = Counter(row(r) for r in sealed)
+    assert Counter(tuple(r) for r in warehouse.sql_decrypt_column(spark, tables_dir).collect()) == expected
+    live = warehouse.sql_function_live_keys(spark, tables_dir).collect()
+    assert Counter((r.first_last_name, r.decrypted_ssn, r.decrypted_credit_card_number) for r in live if r.key_store == "all keys") == expected
+    fits = [r for r in sealed if r.first_last_name is None or len(r.first_last_name) <= 256]
+    assert Counter(tuple(r) for r in warehouse.load_and_query_sealed(spark, tables_dir).collect()) == Counter(row(r) for r in fits)
+    per_file = defaultdict(lambda: [0, 0])
+    for r in sealed:
+        per_file[r.source_path][0 if r in fits else 1] += 1
+    assert {r.source_path: [r.loaded, r.rejected] for r in warehouse.table_load(spark, tables_dir).collect()} == dict(per_file)
+
+
+def test_sealing_jobs_keep_values_and_lengths(spark, tables_dir):
+    source = {r.record_id: r for r in table(spark, tables_dir, "cardholder_records").collect()}
+    for r in sealing.encrypt_with_key(spark, tables_dir).collect():
+        assert r.ssn_len == _cell_len(source[r.record_id].ssn)
+        assert r.card_len == _cell_len(source[r.record_id].credit_card_number)
+    rows = sealing.envelope_encrypt(spark, tables_dir).collect()
+    for c in ("ssn", "credit_card_number"):
+        headers = {getattr(r, c).split("::")[0] for r in rows if getattr(r, c) is not None}
+        assert len(headers) <= 1 and all(len(h) == 80 for h in headers)
+        for r in rows:
+            cell, value = getattr(r, c), getattr(source[r.record_id], c)
+            assert (cell is None) == (value is None)
+            assert cell is None or len(cell.split("::")[1]) == _cell_len(value)
+    for r in sealing.supplied_key_roundtrip(spark, tables_dir).collect():
+        s = source[r.record_id]
+        assert (r.ssn, r.credit_card_number) == (s.ssn, s.credit_card_number)
+        assert r.ssn_cell_len == _cell_len(s.ssn) and r.card_cell_len == _cell_len(s.credit_card_number) and r.differs
+    for r in secrets.derived_key_roundtrip(spark, tables_dir).collect():
+        s = source[r.record_id]
+        assert (r.ssn, r.credit_card_number, r.other_salt_opens) == (s.ssn, s.credit_card_number, False)
+
+
+def test_preview_is_the_first_decrypted_rows(spark, tables_dir):
+    opened = sorted(tuple(r) for r in unsealing.envelope_try_decrypt(spark, tables_dir).collect())
+    assert [tuple(r) for r in unsealing.preview(spark, tables_dir).collect()] == opened[:20]
