@@ -110,6 +110,28 @@ def key_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return known.unionByName(unknown)
 
 
+def key_age_report(spark: SparkSession, tables_dir: str, policy_days: int = 365) -> DataFrame:
+    """Per master key: its age in whole days at the latest load into the sealed
+    table, the cells and files that depend on it, and whether it is due for
+    rotation under a policy of ``policy_days``.
+
+    Age is measured against the data (the latest ``loaded_at``), not the wall
+    clock, so the report is repeatable.
+    """
+    sealed, keys = sealed_and_keys(spark, tables_dir)
+    usage = key_usage_report(spark, tables_dir).filter(F.col("key_id").isNotNull())
+    latest = sealed.agg(F.max("loaded_at")).scalar()
+    age = F.floor(F.timestamp_diff("DAY", F.col("created_at"), latest)).cast("bigint")
+    return keys.select("key_id", "created_at").join(usage, "key_id", "left").select(
+        "key_id",
+        "created_at",
+        age.alias("age_days"),
+        F.coalesce("cells", F.lit(0)).cast("bigint").alias("cells"),
+        F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
+        (age > F.lit(int(policy_days))).alias("rotation_due"),
+    )
+
+
 def grant_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grants of absent keys, repeated grants, and master keys nobody holds."""
     keys = table(spark, tables_dir, "master_keys").select("key_id")

@@ -260,3 +260,13 @@ def test_sealing_jobs_keep_values_and_lengths(spark, tables_dir):
 def test_preview_is_the_first_decrypted_rows(spark, tables_dir):
     opened = sorted(tuple(r) for r in unsealing.envelope_try_decrypt(spark, tables_dir).collect())
     assert [tuple(r) for r in unsealing.preview(spark, tables_dir).collect()] == opened[:20]
+
+
+def test_key_age_report_agrees_with_key_usage(spark, tables_dir):
+    usage = {r.key_id: (r.cells, r.files) for r in key_audits.key_usage_report(spark, tables_dir).collect() if r.key_id}
+    keys = {r.key_id for r in table(spark, tables_dir, "master_keys").collect()}
+    rows = key_audits.key_age_report(spark, tables_dir, policy_days=365).collect()
+    assert {r.key_id for r in rows} == keys
+    for r in rows:
+        assert (r.cells, r.files) == usage.get(r.key_id, (0, 0))
+        assert r.rotation_due == (r.age_days > 365)
