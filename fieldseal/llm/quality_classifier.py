@@ -99,7 +99,7 @@ def _histograms(texts: pd.Series) -> pd.DataFrame:
             for _, buckets in feature_buckets(data):
                 counts += np.bincount(buckets, minlength=BUCKETS)
         used = np.flatnonzero(counts)
-        found.append((used.astype(np.int32), (counts[used] / max(counts.sum(), 1)).astype(np.float32)))
+        found.append((used.astype(np.uint16).tobytes(), (counts[used] / max(counts.sum(), 1)).astype(np.float32).tobytes()))
     return pd.DataFrame(found, columns=["buckets", "shares"])
 
 
@@ -153,7 +153,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> Qua
         .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
         .limit(sample_rows)
     )
-    histogram = F.pandas_udf(_histograms, "struct<buckets:array<int>,shares:array<float>>")
+    histogram = F.pandas_udf(_histograms, "struct<buckets:binary,shares:binary>")
     rows = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -163,7 +163,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> Qua
         .toPandas()
         .sort_values(["doc_id", "quality"])
     )
-    examples = [(np.asarray(b, np.int64), np.asarray(s, np.float32)) for b, s in zip(rows["buckets"], rows["shares"])]
+    examples = [(np.frombuffer(b, np.uint16), np.frombuffer(s, np.float32)) for b, s in zip(rows["buckets"], rows["shares"])]
     return train(examples, rows["quality"].to_numpy())
 
 
