@@ -161,8 +161,15 @@ def fit(documents: DataFrame, per_language: int = 1000, passages: int = 8) -> La
     the driver.
     """
     usable = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.length("text") > 0))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= per_language)
+    # About twice the wanted rows pass the draw, so a language that fills most of the table sorts no more than others.
+    draw = F.xxhash64("doc_id").bitwiseAND((1 << 52) - 1) / float(1 << 52)
+    counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    chosen = (
+        usable.select("doc_id", "lang", draw.alias("draw")).join(F.broadcast(counts), "lang")
+        .where(F.col("draw") * F.col("n") <= 2 * per_language)
+        .withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= per_language)
+    )
     start = lambda k: F.floor(F.length("text") * k / passages).cast("int") + 1
     rows = (
         usable.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")

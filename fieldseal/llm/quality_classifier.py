@@ -135,7 +135,7 @@ def train(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dim
             back = layer @ error
             layer -= now * np.outer(mean, error)
             offset -= now / 10 * error
-            vectors[buckets] -= (now / (shares @ shares)) * shares[:, None] * back
+            vectors[buckets] -= (now / max(shares @ shares, 1e-9)) * shares[:, None] * back
     return QualityModel((vectors @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(offset[1] - offset[0]))
 
 

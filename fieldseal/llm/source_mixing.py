@@ -84,11 +84,11 @@ def _solve_tilts(spectrum: DataFrame, targets: DataFrame, cap: int) -> DataFrame
             .agg(F.sum(F.col("n") * F.col("size") * rate).alias("words"), F.sum(F.col("n") * F.col("size") * share * rate * (1 - rate / cap)).alias("slope"))
         )
         gap = F.col("words") - F.col("target")
-        newton = F.col("tilt") - gap / F.col("slope")
+        newton = F.col("tilt") - F.try_divide(gap, F.col("slope"))
         state = reliable_checkpoint(
             sums.withColumn("low", F.when(gap < 0, F.col("tilt")).otherwise(F.col("low")))
             .withColumn("high", F.when(gap > 0, F.col("tilt")).otherwise(F.col("high")))
-            .withColumn("gap", F.when(F.col("full") | (F.col("target") == 0), 0.0).otherwise(F.abs(gap) / F.col("target")))
+            .withColumn("gap", F.when(F.col("full") | (F.col("target") == 0), 0.0).otherwise(F.try_divide(F.abs(gap), F.col("target"))))
             .withColumn("next", F.when((newton > F.col("low")) & (newton < F.col("high")), newton).otherwise((F.col("low") + F.col("high")) / 2))
             .withColumn("tilt", F.when(F.col("gap") <= TOLERANCE / 10, F.col("tilt")).otherwise(F.col("next")))
         )
