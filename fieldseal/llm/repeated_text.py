@@ -6,8 +6,9 @@ corpus with each other is narrowed down in three steps that lose no repeat:
 1. The smallest hash among the 32-byte strings inside a window is its anchor.
    Equal windows have equal anchors.  Neighbouring windows with the same
    anchor form a piece, about one for every 85 bytes of text.
-2. Pieces are counted by anchor and digest.  Those found twice repeat as a
-   whole.  Pieces whose anchor also occurs in other pieces may repeat in part.
+2. Pieces whose anchor occurs once are done with.  The others are counted by
+   anchor and digest.  Those found twice repeat as a whole.  Pieces whose
+   anchor also occurs in different pieces may repeat in part.
 3. The latter, one of each kind, are dealt to shards by anchor.  A shard sorts
    its suffixes in a suffix array, by Larsson-Sadakane refinement: groups that
    share a prefix are split by the ranks of what follows, which doubles the
@@ -15,8 +16,8 @@ corpus with each other is narrowed down in three steps that lose no repeat:
    as a window are repeats.  Anchors with very many pieces are spread over
    several shards, whose windows are merged afterwards by binary search.
 
-Only digests, positions and the pieces of step 3 are shuffled before the found
-ranges return to their documents.
+Digests and positions are shuffled for all pieces, and texts, compressed, to
+take out the pieces of step 3 and to bring the found ranges back.
 """
 
 from __future__ import annotations
@@ -27,11 +28,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldseal.llm.texts import corpus_table
-from fieldseal.session import reliable_checkpoint
+from fieldseal.session import fresh_path, reliable_checkpoint
 
 LENGTH = 200
 ANCHOR_BYTES = 32
@@ -169,6 +171,7 @@ def repeated_windows(data: np.ndarray, windows: np.ndarray, length: int = LENGTH
 def _repeats_in_shards(length: int):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def shard(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.drop_duplicates(["anchor", "digest"])  # documents given twice bring their pieces twice
             data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
             sizes = rows["bytes"].map(len).to_numpy()
             begin, windows = np.cumsum(sizes) - sizes, sizes - length + 1
@@ -226,10 +229,24 @@ def _found_twice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held
 
 
-def _without(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, lower, upper in zip(texts, starts, stops):
-        raw = (text or "").encode()
+def _packed_texts(texts: pd.Series) -> pd.Series:
+    pack = zstandard.ZstdCompressor()
+    return pd.Series([pack.compress((text or "").encode()) for text in texts])
+
+
+def _slices(length: int):
+    def slices(packed: pd.Series, starts: pd.Series, windows: pd.Series) -> pd.Series:
+        unpack = zstandard.ZstdDecompressor()
+        raws = (unpack.decompress(p) for p in packed)
+        return pd.Series([[raw[a : a + n + length - 1] for a, n in zip(s, w)] for raw, s, w in zip(raws, starts, windows)])
+
+    return slices
+
+
+def _without(packed: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
+    rows, unpack = [], zstandard.ZstdDecompressor()
+    for text, lower, upper in zip(packed, starts, stops):
+        raw = unpack.decompress(text)
         change = np.zeros(len(raw) + 1, np.int64)
         if lower is not None and len(lower):
             np.add.at(change, np.asarray(lower), 1)
@@ -241,32 +258,43 @@ def _without(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFr
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared folder, in columns, and read back."""
+    path = fresh_path(table.sparkSession, "repeats")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(row, starts, stops): the byte ranges of ``texts`` (row, text) that are
     covered by strings of ``length`` bytes found at another place too."""
-    cut = reliable_checkpoint(texts.mapInPandas(_all_pieces(length), "row long, start int, windows int, anchor long, digest long"))
-    kinds = reliable_checkpoint(cut.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "windows")).alias("one")))
-    open_anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    cut = _stored(texts.mapInPandas(_all_pieces(length), "row long, start int, windows int, anchor long, digest long"))
+    shared = (
+        cut.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+        .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varied"))
+    )
+    cut = _stored(cut.join(shared, "anchor"))
+    kinds = _stored(cut.groupBy("anchor", "digest", "varied", "windows").agg(F.count("*").alias("n"), F.min(F.struct("row", "start")).alias("one")))
+    varied = kinds.where("varied")
+    shards = varied.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_PIECES).cast("int").alias("shards"))
     wanted = (
-        kinds.join(open_anchors, "anchor")
-        .select("anchor", "digest", "one.*", F.ceil(F.col("kinds") / SHARD_PIECES).cast("int").alias("shards"))
-        .groupBy("row").agg(F.collect_list(F.struct("anchor", "digest", "start", "windows", "shards")).alias("wanted"))
+        varied.join(shards, "anchor").groupBy("one.row")
+        .agg(F.collect_list(F.struct("anchor", "digest", "one.start", "windows", "shards")).alias("wanted"))
     )
-    taken = F.pandas_udf(_slices(length), "array<binary>")
-    open_pieces = (
-        texts.join(wanted, "row").select("wanted", taken("text", F.col("wanted.start"), F.col("wanted.windows")).alias("bytes"))
+    pack, taken = F.pandas_udf(_packed_texts, "binary"), F.pandas_udf(_slices(length), "array<binary>")
+    varied_pieces = (
+        texts.select("row", pack("text").alias("packed")).join(wanted, "row")
+        .select("wanted", taken("packed", F.col("wanted.start"), F.col("wanted.windows")).alias("bytes"))
         .select(F.explode(F.arrays_zip("wanted", "bytes")).alias("p"))
-        .select("p.wanted.*", "p.bytes")
-        .dropDuplicates(["anchor", "digest"])
-        .withColumn("shard", F.xxhash64("anchor", F.pmod("digest", "shards")))
+        .select(F.xxhash64("p.wanted.anchor", F.pmod("p.wanted.digest", "p.wanted.shards")).alias("shard"), "p.wanted.shards", "p.wanted.anchor", "p.wanted.digest", "p.bytes")
     )
     found = reliable_checkpoint(
-        open_pieces.select("shard", "shards", "anchor", "digest", "bytes").repartition("shard").sortWithinPartitions("shard")
+        varied_pieces.repartition("shard").sortWithinPartitions("shard")
         .mapInPandas(_repeats_in_shards(length), "lower int, upper int, window long, anchor long, digest long")
     )
     across = found.where("window IS NOT NULL").repartition("window").sortWithinPartitions("window").mapInPandas(_found_twice, found.schema)
     partly = found.where("window IS NULL").union(across).select("anchor", "digest", "lower", "upper")
-    wholly = kinds.where("n > 1").select("anchor", "digest", F.lit(0).alias("lower"), F.col("one.windows").alias("upper"))
+    wholly = kinds.where("n > 1").select("anchor", "digest", F.lit(0).alias("lower"), F.col("windows").alias("upper"))
     ranges = wholly.union(partly.join(kinds.where("n = 1").select("anchor", "digest"), ["anchor", "digest"]))
     return (
         cut.join(ranges, ["anchor", "digest"])
@@ -275,14 +303,6 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
-def _slices(length: int):
-    def slices(texts: pd.Series, starts: pd.Series, windows: pd.Series) -> pd.Series:
-        raws = (t.encode() for t in texts)
-        return pd.Series([[raw[a : a + n + length - 1] for a, n in zip(s, w)] for raw, s, w in zip(raws, starts, windows)])
-
-    return slices
-
-
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """What is left of each row of ``documents`` (doc_id, text) without its
     repeated strings of ``length`` bytes.
@@ -295,7 +315,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     ranges = repeated_ranges(texts.select("row", "text"), length)
     rest = F.pandas_udf(_without, "struct<n_bytes:long,n_removed:long,n_spans:long,kept_sha256:string>")
-    return texts.join(ranges, "row", "left").select("doc_id", rest("text", "starts", "stops").alias("r")).select("doc_id", "r.*")
+    packed = texts.select("doc_id", "row", F.pandas_udf(_packed_texts, "binary")("text").alias("packed"))
+    return packed.join(ranges, "row", "left").select("doc_id", rest("packed", "starts", "stops").alias("r")).select("doc_id", "r.*")
 
 
 def repeated_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
