@@ -269,7 +269,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(row, starts, stops): the byte ranges of ``texts`` (row, text) that are
     covered by strings of ``length`` bytes found at another place too."""
     cut = _stored(texts.mapInPandas(_all_pieces(length), "row long, start int, windows int, anchor long, digest long"))
-    shared = (
+    shared = _stored(  # as a plain table, so that Spark can split the join at a hot anchor
         cut.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
         .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varied"))
     )
