@@ -19,12 +19,12 @@ DATA_KEY_BYTES = 32
 WRAPPED_KEY_BYTES = NONCE_BYTES + DATA_KEY_BYTES + TAG_BYTES
 
 # Standard alphabet followed by at most two padding characters.
-_PADDED_BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"
+_PADDED_BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def strip_line_breaks(c: Column) -> Column:
     """Remove every CR and LF character."""
-    return F.translate(c, "\r\n", "")
+    return F.replace(F.replace(c, F.lit("\r"), F.lit("")), F.lit("\n"), F.lit(""))
 
 
 def is_padded_base64(c: Column) -> Column:
@@ -71,8 +71,3 @@ def unwrap_key(wrapped: Column, master_key: Column) -> Column:
     """Data key inside a wrapped key, or NULL unless it opens to 32 bytes."""
     opened = gcm_try_decrypt(wrapped, master_key)
     return F.when(F.octet_length(opened) == DATA_KEY_BYTES, opened)
-
-
-def base64_length(n_bytes: Column) -> Column:
-    """Characters of padded base64 for ``n_bytes`` bytes: 4 * ceil(n / 3)."""
-    return (F.floor((n_bytes + 2) / 3) * 4).cast("int")

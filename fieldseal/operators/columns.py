@@ -84,7 +84,9 @@ def decrypt_columns(
     for c in targets:
         out = (names or {}).get(c) or (c + suffix if suffix else c)
         text = strip_line_breaks(quoted(c))
-        payload = F.try_to_binary(text, F.lit("base64"))
+        decoded = F.try_to_binary(text, F.lit("base64"))
+        # Decoding ignores spare bits and missing padding, so only text that encodes back to itself counts.
+        payload = F.when(to_base64(decoded) == text, decoded)
         plain = gcm_try_decrypt(payload, k)
         value = from_plaintext(plain, (types or {}).get(c))
         if strict:

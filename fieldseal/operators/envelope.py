@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldseal.functions import status as S
-from fieldseal.functions.cells import ParsedCell, envelope, nonce_hex
+from fieldseal.functions.cells import ParsedCell, cell_parts, envelope, nonce_hex
 from fieldseal.functions.codec import (
     OVERHEAD_BYTES,
     from_base64,
@@ -231,14 +231,10 @@ def rewrap_headers(
     targets = resolve_targets(df, columns)
     if ring is None:
         ring = resolve_keyring(df, targets, master_keys)
-    # Materialised first, so that the key filter is not pushed below the
-    # de-duplication of headers (see attach_data_keys).
-    opened = reliable_checkpoint(ring.select("wrapped_key", "data_key"))
-    mapping = opened.filter(F.col("data_key").isNotNull()).select(
-        "wrapped_key", to_base64(gcm_encrypt(F.col("data_key"), target_key)).alias("new_wrapped_key")
-    )
-    mapping = reliable_checkpoint(mapping)
-    mapping, rows = pinned(mapping)
+    # Only wrapped keys are stored.  They are filtered afterwards, so that the
+    # filter is not pushed below the de-duplication of headers (see attach_data_keys).
+    rewrapped = ring.select("wrapped_key", to_base64(gcm_encrypt(F.col("data_key"), target_key)).alias("new_wrapped_key"))
+    mapping, rows = pinned(reliable_checkpoint(rewrapped).filter(F.col("new_wrapped_key").isNotNull()))
     out = df
     for i, c in enumerate(targets):
         parsed = ParsedCell.names(c, f"w{i}")
@@ -247,7 +243,7 @@ def rewrap_headers(
         out = out.withColumn(hdr, F.when(parts[parsed.header_ok], parts[parsed.header]))
         side = mapping.select(F.col("wrapped_key").alias(hdr + "_o"), F.col("new_wrapped_key").alias(hdr + "_n"))
         out = lookup_join(out, side, [hdr], [hdr + "_o"], rows=rows, broadcast_rows=broadcast_rows)
-        rest = F.substring_index(quoted(c), "::", -1)
+        rest = F.get(cell_parts(quoted(c)), 1)
         out = out.withColumn(
             c, F.when(F.col(hdr + "_n").isNotNull(), envelope(F.col(hdr + "_n"), rest)).otherwise(quoted(c))
         ).drop(hdr, hdr + "_o", hdr + "_n")

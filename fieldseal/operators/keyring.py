@@ -34,9 +34,6 @@ from fieldseal.functions.codec import (
 from fieldseal.operators.targets import quoted
 from fieldseal.session import fresh_path
 
-# Upper bound on master keys tried per wrapped key; a key store is small by nature.
-MAX_MASTER_KEYS = 10_000
-
 RING_SCHEMA = "column_name string, key_id string, wrapped_key string, data_key binary"
 
 
@@ -77,13 +74,7 @@ def master_key_of(master_keys: DataFrame, key_id: str) -> Column:
 
 def master_key_list(master_keys: DataFrame) -> Column:
     """All master keys as one array of ``struct(key_id, master_key)``, in key_id order."""
-    listed = master_keys.agg(
-        F.when(
-            F.count(F.lit(1)) <= MAX_MASTER_KEYS,
-            F.array_sort(F.collect_list(F.struct("key_id", "master_key"))),
-        ).otherwise(F.raise_error(F.lit("too many master keys to try per wrapped key")))
-    )
-    return listed.scalar()
+    return master_keys.agg(F.array_sort(F.collect_list(F.struct("key_id", "master_key")))).scalar()
 
 
 def opener(wrapped: Column, keys: Column) -> Column:
@@ -125,6 +116,18 @@ def generate_keyring(
     return KeyRing(frame, (), {c: wrapped[c] for c in names})
 
 
+def kept_keyring(spark: SparkSession, master_keys: DataFrame, key_id: str, columns: Sequence[str], location: str) -> KeyRing:
+    """The ring stored at ``location``, made there by the first call.
+
+    Only wrapped keys are stored, so a job that is stopped and started again
+    goes on with the same keys and headers."""
+    fresh = generate_keyring(spark, master_keys, key_id, columns)
+    fresh.frame.drop("data_key").coalesce(1).write.mode("ignore").parquet(location)
+    rows = spark.read.schema("column_name string, key_id string, wrapped_key string").parquet(location)
+    frame = rows.withColumn("data_key", unwrap_key(F.unbase64("wrapped_key"), master_key_of(master_keys, key_id)))
+    return KeyRing(frame, (), {r.column_name: r.wrapped_key for r in rows.collect()})
+
+
 def _random_key_adder(n_bytes: int):
     """A ``mapInPandas`` function adding a fresh random ``data_key`` per row.
 

@@ -23,8 +23,10 @@ SALT_BUCKETS = 64
 
 
 def pinned(lookup: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a lookup so that counting it and joining it read it once."""
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    """Persist a lookup so that counting it and joining it read it once.
+
+    It stays in memory, because a key ring holds plain keys."""
+    lookup = lookup.persist(StorageLevel.MEMORY_ONLY)
     return lookup, lookup.count()
 
 

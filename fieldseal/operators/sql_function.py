@@ -7,15 +7,16 @@ so it runs inside whole-stage code generation with no Python.
 
 Two ways to find data keys:
 
-* ``register_decrypt_function`` folds a resolved key ring (one row per wrapped
-  key) into one map through an uncorrelated scalar subquery: the map is
-  computed once per query and looked up per cell.  The ring is that of the
-  moment of registration; register again after loading new batches or
-  withdrawing a master key.
+* ``register_decrypt_function`` takes a resolved key ring (one row per wrapped
+  key).  The ring is that of the moment of registration; register again after
+  loading new batches or withdrawing a master key.
 * ``register_live_decrypt_function`` reads the key store by name at query
   time: its ring is a view, defined by SQL text, that unwraps the served
   table's distinct wrapped keys against the current store, so a key withdrawn
   from the store stops working in the very next query.
+
+Either way the function looks its key up with a correlated subquery, which
+Spark runs as a join: a small ring is broadcast, a large one is shuffled.
 """
 
 from __future__ import annotations
@@ -24,48 +25,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldseal.functions.status import MESSAGES
 
-# Ring rows beyond which folding the ring into one map value is refused.
-MAX_RING_ROWS = 1_000_000
-
-_B64 = "'^[A-Za-z0-9+/]*={0,2}$'"
+_B64 = r"'^[A-Za-z0-9+/]*={0,2}\\z'"
 
 
 def _padded(x: str) -> str:
     return f"(length({x}) % 4 = 0 AND {x} RLIKE {_B64})"
 
 
-def _body(data_key: str) -> str:
-    """The SQL body of the function over parameter ``cell``; ``data_key`` is an
-    expression of the header ``split(cell, '::', -1)[0]``."""
+def _register_over_view(spark: SparkSession, ring_view: str, name: str) -> None:
+    """Create ``name(cell)``, which looks the data key up in ``ring_view`` and
+    hands both to ``name_with_key(cell, data_key)``, which opens the cell.
+
+    The ring has one row per header.  The subquery must aggregate all the same,
+    and does so by ``max_by``: Spark would merge a plain ``max`` with the ring's
+    own de-duplication and unwrap a key for every cell.
+    """
     parts = "split(cell, '::', -1)"
-    header = f"{parts}[0]"
-    payload_text = f"translate({parts}[1], '\\r\\n', '')"
-    payload = f"unbase64({payload_text})"
-    key = data_key.replace("{header}", header)
-    plain = f"try_aes_decrypt({payload}, {key}, 'GCM')"
-    return f"""CASE
+    payload_text = f"replace(replace({parts}[1], '\\r', ''), '\\n', '')"
+    plain = f"try_aes_decrypt(unbase64({payload_text}), data_key, 'GCM')"
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}_with_key(cell STRING, data_key BINARY) RETURNS STRING
+    RETURN CASE
       WHEN cell IS NULL THEN NULL
       WHEN size({parts}) <> 2 THEN '{MESSAGES['bad_format']}'
-      WHEN NOT {_padded(header)} THEN '{MESSAGES['bad_key_encoding']}'
-      WHEN {key} IS NULL THEN '{MESSAGES['key_unavailable']}'
+      WHEN NOT {_padded(f"{parts}[0]")} THEN '{MESSAGES['bad_key_encoding']}'
+      WHEN data_key IS NULL THEN '{MESSAGES['key_unavailable']}'
       WHEN NOT {_padded(payload_text)} THEN '{MESSAGES['bad_payload_encoding']}'
       WHEN {plain} IS NULL THEN '{MESSAGES['auth_failed']}'
       ELSE CAST({plain} AS STRING)
-    END"""
-
-
-def _register_over_view(spark: SparkSession, ring_view: str, name: str) -> None:
-    ring_map = (
-        f"(SELECT CASE WHEN count(1) <= {MAX_RING_ROWS} "
-        f"THEN map_from_entries(collect_list(struct(wrapped_key, data_key))) "
-        f"ELSE raise_error('key ring too large to fold into one map') END FROM {ring_view} "
-        f"WHERE data_key IS NOT NULL)"
-    )
-    body = _body(f"try_element_at({ring_map}, {{header}})")
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(cell STRING) RETURNS STRING "
-        f"NOT DETERMINISTIC READS SQL DATA RETURN {body}"
-    )
+    END""")
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(cell STRING) RETURNS STRING
+    NOT DETERMINISTIC READS SQL DATA
+    RETURN {name}_with_key(cell, (SELECT max_by(data_key, wrapped_key) FROM {ring_view} WHERE wrapped_key = split(cell, '::', -1)[0]))""")
 
 
 def register_decrypt_function(

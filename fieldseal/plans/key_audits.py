@@ -250,7 +250,7 @@ def _old_copies(df: DataFrame) -> DataFrame:
 
 
 def _payload_text(c: F.Column) -> F.Column:
-    return F.substring_index(c, "::", -1)
+    return F.get(F.split(c, "::", -1), 1)
 
 
 def key_rotation_rewrap(spark: SparkSession, tables_dir: str, target: str = "mk-pci-2025", output: str | None = None) -> DataFrame:

@@ -19,7 +19,6 @@ from fieldseal.sources.csv_files import read_csv, write_csv
 
 TYPED = ("birth_date", "credit_limit", "opened_at", "card_active")
 DAY_MICROS = 86_400_000_000
-FILES_PER_PARTITION = 16
 
 
 def clear_and_keys(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -261,11 +260,10 @@ def partitioned_seal_write(spark: SparkSession, tables_dir: str, key_id: str = "
     unique = clear.dropDuplicates(["record_id"])
     ring = generate_keyring(spark, keys, key_id, list(PROTECTED))
     sealed = seal(unique, PROTECTED, ring).withColumn("opened_month", opened_month(F.col("opened_at")))
-    # Each month is written by up to FILES_PER_PARTITION tasks, so a month holding
-    # a third of all rows is not written by one task.
-    writers = F.pmod(F.xxhash64(F.col("record_id")), F.lit(FILES_PER_PARTITION))
+    # Rebalancing splits a month by its size, so a hot month has many writers
+    # and a small one a single file.
     (
-        sealed.repartition("opened_month", writers)
+        sealed.hint("rebalance", "opened_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("opened_month")
@@ -312,6 +310,7 @@ def late_record_routing(
     (
         routed.filter(F.col("route") == "late")
         .drop("route", "lag_days")
+        .hint("rebalance", "opened_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("opened_month")

@@ -83,11 +83,8 @@ def derived_key_roundtrip(spark: SparkSession, tables_dir: str, secret_id: int |
         F.when(F.count(F.lit(1)) == 1, F.first("k")).otherwise(F.raise_error(F.lit("no usable passphrase"))).alias("k"),
         F.first("other").alias("other"),
     )
-    path = fresh_path(spark, "derived_key")
-    # The key pair is stored once so every use reads the same bytes.
-    keys.write.parquet(path)
-    stored = spark.read.parquet(path)
-    key, other = stored.select("k").scalar(), stored.select("other").scalar()
+    # Derivation gives the same bytes every time, so no key has to be stored.
+    key, other = keys.select("k").scalar(), keys.select("other").scalar()
     cells = {"ssn": "__ssn_cell", "credit_card_number": "__card_cell"}
     sealed = encrypt_columns(clear.select("record_id", *PROTECTED), PROTECTED, key, names=cells)
     opened = decrypt_columns(sealed, list(cells.values()), key, names={v: k for k, v in cells.items()})

@@ -2,13 +2,14 @@
 re-send detection, sealing of uploads and incremental, restartable sealing.
 
 Upload bodies are parsed with built-in expressions (see
-:mod:`fieldseal.sources.uploads`), so every file is parsed inside the task that
-reads its row; only the per-file key ring and the re-send check shuffle, and
-both shuffle small per-file summaries rather than lines.
+:mod:`fieldseal.sources.uploads`).  Lines are shuffled once, to spread large
+files over all tasks; the per-file key ring and the re-send check shuffle small
+summaries of each file only.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,27 +88,28 @@ def csv_line_quarantine(spark: SparkSession, tables_dir: str, output: str | None
     return spark.read.parquet(output)
 
 
+IDENTITY = ["path", "body_length", "body_digest"]
+
+
+def upload_facts(files: DataFrame) -> DataFrame:
+    """``file_id, arrived_at`` and what tells uploads apart: path, length and
+    SHA-256 of the body, so that only fixed-size digests are ever compared."""
+    return files.select(
+        "file_id", "arrived_at", "path", F.length("body").alias("body_length"), F.sha2(F.col("body"), 256).alias("body_digest")
+    )
+
+
 def upload_identity(files: DataFrame) -> DataFrame:
     """``file_id, duplicate_of``: the earliest-arrived other file with the same
     path and body (ties: smaller file_id), for files that arrived after it.
 
-    Bodies are compared by path, length and SHA-256, so only fixed-size digests
-    are shuffled, and each upload's first copy is found with a map-side partial
-    aggregate, which stays balanced when one upload is re-sent very often.
+    Each upload's first copy is found with a map-side partial aggregate, which
+    stays balanced when one upload is re-sent very often.
     """
-    ident = files.select(
-        "file_id",
-        "arrived_at",
-        "path",
-        F.length("body").alias("__len"),
-        F.sha2(F.col("body"), 256).alias("__sha"),
-    )
-    first = ident.groupBy("path", "__len", "__sha").agg(
-        F.min(F.struct("arrived_at", "file_id")).alias("__first")
-    )
-    joined = ident.join(first, ["path", "__len", "__sha"])
+    facts = upload_facts(files)
+    first = facts.groupBy(IDENTITY).agg(F.min(F.struct("arrived_at", "file_id")).alias("__first"))
     first_id = F.col("__first.file_id")
-    return joined.select("file_id", "path", F.when(first_id != F.col("file_id"), first_id).alias("duplicate_of"))
+    return facts.join(first, IDENTITY).select("file_id", "path", F.when(first_id != F.col("file_id"), first_id).alias("duplicate_of"))
 
 
 def landing_file_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,12 +131,6 @@ def classify_files(files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lines of accepted files: (good lines with the three fields by name,
-    quarantined lines with their reason)."""
-    return accepted_lines_with(files, classify_files(files))
-
-
 def seal_lines(
     good: DataFrame, file_ids: DataFrame, master_keys: DataFrame, key_id: str, keyring_location: str
 ) -> DataFrame:
@@ -165,7 +161,8 @@ def seal_landing_uploads(spark: SparkSession, tables_dir: str, key_id: str = KEY
     files = table(spark, tables_dir, "landing_files")
     keys = table(spark, tables_dir, "master_keys")
     output = output or fresh_path(spark, "sealed_uploads")
-    outcomes = classify_files(files)
+    classify_files(files).write.parquet(f"{output}/outcomes")
+    outcomes = spark.read.parquet(f"{output}/outcomes")
     good, bad = accepted_lines_with(files, outcomes, staging=f"{output}/lines")
     accepted = outcomes.filter(F.col("outcome") == "accepted")
     seal_lines(good, accepted, keys, key_id, f"{output}/keyring").write.parquet(f"{output}/sealed")
@@ -182,15 +179,18 @@ def arrival_chunk(arrived_at: F.Column) -> F.Column:
     return F.date_format(arrived_at, "yyyy-MM")
 
 
-def committed_chunks(spark: SparkSession, root: str) -> set[str]:
-    """Chunks whose results are fully written (a progress record exists)."""
+def recorded_progress(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """One row per file whose results are fully written, with its identity,
+    outcome and the run that wrote it; empty before the first run commits."""
+    schema = files.select("file_id", "arrived_at").withColumns(
+        {"path": F.lit(""), "body_length": F.lit(0), "body_digest": F.lit(""), "outcome": F.lit(""), "run": F.lit("")}
+    ).schema
     try:
-        rows = spark.read.parquet(f"{root}/progress").select("chunk").distinct().collect()
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return set()
-        raise
-    return {r[0] for r in rows}
+        return spark.read.schema(schema).parquet(f"{root}/progress")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def seal_increment(
@@ -202,60 +202,44 @@ def seal_increment(
     max_chunks: int | None = None,
     commit: bool = True,
 ) -> list[str]:
-    """One run of incremental sealing; returns the chunks it processed.
-
-    Pending chunks (arrival months without a progress record) are taken in
-    arrival order, at most ``max_chunks`` of them, and written in one job:
-    sealed lines and quarantined lines go to tables partitioned by chunk with
-    dynamic partition overwrite, then a progress record per chunk is appended.
-    A run stopped before its progress record is simply redone by the next run:
-    redoing a chunk overwrites its partitions, so no file is sealed twice and
-    none is skipped.  ``commit=False`` stops a run just before that record.
+    """One run of incremental sealing; returns the arrival months it worked on.
+
+    Pending are all files without a progress record, whenever they arrived.
+    They are taken in arrival order, at most ``max_chunks`` months of them, and
+    only their bodies are read and hashed.  Each run writes its sealed and
+    quarantined lines to folders of its own and then appends one progress
+    record per file.  Readers see only runs with such records, so a run that is
+    cut short leaves nothing behind that counts, and the next run redoes its
+    files.  ``commit=False`` stops a run just before the records.
     """
-    chunked = files.withColumn("chunk", arrival_chunk(F.col("arrived_at")))
-    done = committed_chunks(spark, root)
-    all_chunks = [r[0] for r in chunked.select("chunk").distinct().orderBy("chunk").collect()]
-    pending = [c for c in all_chunks if c not in done]
-    todo = pending[:max_chunks] if max_chunks is not None else pending
+    progress = recorded_progress(spark, root, files)
+    pending = files.join(progress.select("file_id"), "file_id", "left_anti").withColumn("chunk", arrival_chunk(F.col("arrived_at")))
+    todo = [r[0] for r in pending.select("chunk").distinct().orderBy("chunk").collect()][:max_chunks]
     if not todo:
         return []
-    # Re-sends are judged against every file that arrived before, committed or not.
-    outcomes = classify_files(files)
-    batch = chunked.filter(F.col("chunk").isin(todo))
-    run_id = fresh_path(spark, "run").rsplit("/", 1)[-1]
-    good, bad = accepted_lines_with(batch, outcomes, staging=f"{root}/lines/{run_id}")
-    accepted = batch.select("file_id").join(outcomes.filter(F.col("outcome") == "accepted"), "file_id", "left_semi")
-    sealed = seal_lines(good, accepted, master_keys, key_id, f"{root}/keyrings/{run_id}")
-    chunk_of = batch.select("file_id", "chunk")
-    (
-        sealed.join(chunk_of, "file_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("chunk")
-        .parquet(f"{root}/sealed")
-    )
+    batch = pending.filter(F.col("chunk").isin(todo))
+    run = fresh_path(spark, "run").rsplit("/", 1)[-1]
+    known = progress.select(IDENTITY).distinct().withColumn("known", F.lit(True))
+    outcome = F.when(F.col("known"), "resent").otherwise(F.col("outcome"))
     (
-        bad.join(chunk_of, "file_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("chunk")
-        .parquet(f"{root}/quarantine")
+        upload_facts(batch).join(classify_files(batch), "file_id").join(known, IDENTITY, "left")
+        .select("file_id", "arrived_at", *IDENTITY, outcome.alias("outcome"), F.lit(run).alias("run"))
+        .write.parquet(f"{root}/outcomes/{run}")
     )
+    outcomes = spark.read.parquet(f"{root}/outcomes/{run}")
+    good, bad = accepted_lines_with(batch, outcomes, staging=f"{root}/lines/{run}")
+    seal_lines(good, outcomes.filter("outcome = 'accepted'"), master_keys, key_id, f"{root}/keyrings/{run}").write.parquet(f"{root}/sealed/run={run}")
+    bad.write.parquet(f"{root}/quarantine/run={run}")
     if commit:
-        (
-            batch.select("chunk", "file_id")
-            .join(outcomes, "file_id")
-            .withColumn("committed_at", F.current_timestamp())
-            .write.mode("append")
-            .parquet(f"{root}/progress")
-        )
+        outcomes.write.mode("append").parquet(f"{root}/progress")
     return todo
 
 
 def accepted_lines_with(
     files: DataFrame, outcomes: DataFrame, staging: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """As :func:`accepted_lines`, with outcomes judged over all files.
+    """Lines of accepted files: (good lines with the three fields by name,
+    quarantined lines with their reason).
 
     With ``staging`` the checked lines are written there once and both results
     read from it, so every line is parsed once however many outputs use it.
@@ -274,23 +258,19 @@ def accepted_lines_with(
 
 def incremental_report(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
     """Per upload after all runs: outcome and lines sealed and quarantined."""
-    progress = spark.read.parquet(f"{root}/progress").select("file_id", "outcome").distinct()
-    sealed = spark.read.parquet(f"{root}/sealed").groupBy("file_id").agg(F.count(F.lit(1)).alias("s"))
-    quarantined = (
-        spark.read.schema("file_id bigint, line_no int, chunk string")
-        .parquet(f"{root}/quarantine")
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("q"))
-    )
-    out = files.select("file_id").join(progress, "file_id", "left").join(sealed, "file_id", "left").join(
-        quarantined, "file_id", "left"
-    )
+
+    def lines_in(name: str) -> DataFrame:
+        written = spark.read.schema("file_id bigint, run string").parquet(f"{root}/{name}")
+        return written.groupBy("file_id", "run").agg(F.count(F.lit(1)).alias(name))
+
+    progress = recorded_progress(spark, root, files).select("file_id", "run", "outcome")
+    found = progress.join(lines_in("sealed"), ["file_id", "run"], "left").join(lines_in("quarantine"), ["file_id", "run"], "left")
     accepted = F.col("outcome") == "accepted"
-    return out.select(
+    return files.select("file_id").join(found, "file_id", "left").select(
         "file_id",
         F.when(accepted, "sealed").otherwise(F.col("outcome")).alias("outcome"),
-        F.when(accepted, F.coalesce("s", F.lit(0))).otherwise(0).cast("bigint").alias("lines_sealed"),
-        F.when(accepted, F.coalesce("q", F.lit(0))).otherwise(0).cast("bigint").alias("lines_quarantined"),
+        F.when(accepted, F.coalesce("sealed", F.lit(0))).otherwise(0).cast("bigint").alias("lines_sealed"),
+        F.when(accepted, F.coalesce("quarantine", F.lit(0))).otherwise(0).cast("bigint").alias("lines_quarantined"),
     )
 
 

@@ -3,8 +3,8 @@
 Each row holds one whole file.  A body is cut into physical lines (LF or CRLF,
 a leading byte-order mark dropped); line 1 is the header; fields split on
 commas outside double quotes, and a doubled quote inside a quoted field is one
-quote.  Everything is a built-in expression, so files are parsed in parallel
-and a file's lines never leave the task that holds its row.
+quote.  Everything is a built-in expression.  A body is cut up in one task;
+its lines are then spread over all tasks, so that a huge file is parsed by many.
 """
 
 from __future__ import annotations

@@ -75,8 +75,3 @@ def load_table(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
             F.count_if(~F.col("__fs_fits")).alias("rejected"),
         )
     )
-
-
-def file_key(path_col: str) -> F.Column:
-    """A path-safe name for the file that holds one group's rows."""
-    return F.sha2(quoted(path_col), 256)

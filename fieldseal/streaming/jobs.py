@@ -14,20 +14,18 @@ from pyspark.sql import functions as F
 from fieldseal.functions.cells import payload_text_of
 from fieldseal.functions.codec import from_base64
 from fieldseal.operators.envelope import unseal
-from fieldseal.operators.keyring import generate_keyring, open_headers, resolve_keyring
+from fieldseal.operators.keyring import headers_in, kept_keyring, open_headers
 from fieldseal.plans.common import PROTECTED, STATUS_NAMES, sealed_and_keys, table
 from fieldseal.session import fresh_path, reliable_checkpoint
 from fieldseal.streaming.streams import (
     file_stream,
-    replay_files,
+    land_files,
     seal_stream,
     seal_stream_key_per_batch,
     status_by_hour_stream,
     try_decrypt_stream,
 )
 
-FILES_PER_WAVE = 2
-
 
 def wave_of(df: DataFrame) -> F.Column:
     """Which of two arrival waves a row lands in (all copies of a record together)."""
@@ -36,12 +34,12 @@ def wave_of(df: DataFrame) -> F.Column:
 
 def run_in_two_waves(spark: SparkSession, source: DataFrame, root: str, start) -> None:
     """Land ``source`` in two waves under ``root/landing`` and run the stream
-    made by ``start(stream)`` after each, restarting from its checkpoint."""
-    landing = f"{root}/landing"
+    made by ``start(stream)`` after each, restarting from its checkpoint.  What
+    landed or streamed in an earlier call on the same ``root`` is not repeated."""
     staged = source.withColumn("__wave", wave_of(source))
     for wave in (0, 1):
-        replay_files(staged.filter(F.col("__wave") == wave).drop("__wave"), landing, FILES_PER_WAVE)
-        query = start(file_stream(spark, landing, source.schema))
+        land_files(staged.filter(F.col("__wave") == wave).drop("__wave"), f"{root}/landing/wave-{wave}")
+        query = start(file_stream(spark, f"{root}/landing/*", source.schema))
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
@@ -63,7 +61,7 @@ def stream_seal_records(spark: SparkSession, tables_dir: str, key_id: str = "mk-
     clear = table(spark, tables_dir, "cardholder_records")
     keys = table(spark, tables_dir, "master_keys")
     root = root or fresh_path(spark, "stream_seal")
-    ring = generate_keyring(spark, keys, key_id, list(PROTECTED))
+    ring = kept_keyring(spark, keys, key_id, list(PROTECTED), f"{root}/keyring")
     run_in_two_waves(
         spark, clear, root, lambda s: seal_stream(s, PROTECTED, ring, f"{root}/sink", f"{root}/checkpoint")
     )
@@ -110,9 +108,10 @@ def stream_seal_key_per_batch(
 
 
 def fixed_ring(sealed: DataFrame, master_keys: DataFrame) -> DataFrame:
-    """Every data key a master key opens among the headers of ``sealed``,
-    resolved once and stored so the stream sees fixed keys."""
-    return reliable_checkpoint(resolve_keyring(sealed, PROTECTED, master_keys)).filter(F.col("data_key").isNotNull())
+    """Every data key a master key opens among the headers of ``sealed``.  The
+    headers are found once and stored; the keys are opened when they are read."""
+    headers = reliable_checkpoint(headers_in(sealed, PROTECTED).select("wrapped_key").distinct())
+    return open_headers(headers, master_keys).filter(F.col("data_key").isNotNull())
 
 
 def stream_try_decrypt(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

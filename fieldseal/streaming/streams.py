@@ -26,14 +26,18 @@ from fieldseal.operators.envelope import seal, unseal
 from fieldseal.operators.keyring import KeyRing, generate_keyring
 
 
-def replay_files(df: DataFrame, folder: str, files: int) -> None:
-    """Append ``df`` to ``folder`` as about ``files`` new parquet files."""
-    df.repartition(files).write.mode("append").parquet(folder)
-
-
-def file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the parquet files arriving in ``folder``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def land_files(df: DataFrame, folder: str) -> None:
+    """Write ``df`` to ``folder`` as parquet files, unless it has landed before."""
+    df.write.mode("ignore").parquet(folder)
+
+
+def file_stream(spark: SparkSession, folders: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the parquet files arriving in ``folders`` (a path pattern),
+    all that are new at a time unless ``files_per_batch`` says less."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folders)
 
 
 def _batch_writer(sink: str, transform):

@@ -28,6 +28,7 @@ CASES = [
     ("plain", "bad_format", None),
     (f"{W}::{P}::x", "bad_format", None),
     (f"!!!!::{P}", "bad_key_encoding", None),
+    (f"AAA\n::{P}", "bad_key_encoding", None),
     (f"AAAA::{P}", "key_unavailable", None),
     (f"::{P}", "key_unavailable", None),
     ("AAAA::!!!!", "key_unavailable", None),
