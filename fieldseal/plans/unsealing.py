@@ -3,7 +3,7 @@ quarantine, previews and reports over decrypted values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldseal.functions import status as S
@@ -81,6 +81,45 @@ def cell_outcomes(sealed: DataFrame, master_keys: DataFrame) -> DataFrame:
     )
 
 
+def changed_grants(grants: DataFrame, changes: DataFrame) -> DataFrame:
+    """``reader, key_id, held_before, held_after`` for every key that a reader
+    holds now or that a planned change names.
+
+    Of the changes to one reader and key the latest decides; changes that
+    neither grant nor revoke are ignored.
+    """
+    before = grants.select("reader", "key_id").distinct().withColumn("held_before", F.lit(True))
+    latest = (
+        changes.filter(F.col("action").isin("grant", "revoke")).groupBy("reader", "key_id")
+        .agg(F.max(F.struct("effective_at", "change_id", "action")).alias("last"))
+        .select("reader", "key_id", (F.col("last.action") == "grant").alias("planned"))
+    )
+    held = F.coalesce("held_before", F.lit(False))
+    return before.join(latest, ["reader", "key_id"], "full").select(
+        "reader", "key_id", held.alias("held_before"), F.coalesce("planned", held).alias("held_after")
+    )
+
+
+def reader_grant_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which cells each reader would gain or lose by the planned grant changes.
+
+    The sealed table is decrypted once for all readers.  Master keys with equal
+    bytes open the same cells, so they count as one key.
+    """
+    sealed, keys = sealed_and_keys(spark, tables_dir)
+    same_key = Window.partitionBy("master_key")
+    named = keys.select("key_id", F.min("key_id").over(same_key).alias("opens_as"))
+    changed = (
+        changed_grants(table(spark, tables_dir, "key_grants"), table(spark, tables_dir, "grant_changes"))
+        .join(named, "key_id").groupBy("reader", "opens_as")
+        .agg(F.max("held_before").alias("held_before"), F.max("held_after").alias("held_after"))
+        .filter(F.col("held_before") != F.col("held_after"))
+        .select("reader", "opens_as", F.when(F.col("held_after"), "gained").otherwise("lost").alias("change"))
+    )
+    cells = cell_outcomes(sealed, keys).filter(F.col("status") == S.OK).select("record_id", "source_path", "column_name", "key_id").distinct()
+    return cells.join(changed, F.col("key_id") == F.col("opens_as")).select("reader", "record_id", "column_name", "change", "source_path")
+
+
 def reader_access_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reader and protected column, cells they can open, cells locked to
     them, other failures and NULL cells.
