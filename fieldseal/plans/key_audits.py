@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldseal.functions import status as S
-from fieldseal.functions.cells import cell_parts, nonce_hex
+from fieldseal.functions.cells import cell_parts, header_of, nonce_hex, payload_text_of
 from fieldseal.functions.codec import (
     OVERHEAD_BYTES,
     from_base64,
@@ -150,25 +150,25 @@ def grant_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.unionByName(ungranted)
 
 
+def distinct_encryptions(sealed: DataFrame, *facts: F.Column) -> DataFrame:
+    """``wrapped_key`` and ``facts`` of every distinct two-part cell.  Cells are
+    told apart by digest, so that long ones are not shuffled."""
+    cells = protected_cells(sealed, ()).filter(F.size(cell_parts(F.col("cell"))) == 2)
+    return cells.select(header_of(F.col("cell")).alias("wrapped_key"), *facts, F.sha2("cell", 256).alias("digest")).distinct()
+
+
 def nonce_reuse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nonces used by more than one distinct cell under the same wrapped key."""
-    sealed = table(spark, tables_dir, "sealed_records")
-    cells = protected_cells(sealed, ()).filter(F.col("cell").isNotNull()).select("cell").distinct()
-    parts = cell_parts(F.col("cell"))
-    payload = from_base64(F.when(F.size(parts) == 2, strip_line_breaks(F.get(parts, 1))))
-    keyed = cells.select(F.get(parts, 0).alias("wrapped_key"), nonce_hex(payload).alias("nonce_hex"), F.size(parts).alias("n"))
-    keyed = keyed.filter((F.col("n") == 2) & F.col("nonce_hex").isNotNull())
-    return keyed.groupBy("wrapped_key", "nonce_hex").agg(F.count(F.lit(1)).alias("cells")).filter(F.col("cells") > 1)
+    nonce = nonce_hex(from_base64(payload_text_of(F.col("cell")))).alias("nonce_hex")
+    cells = distinct_encryptions(table(spark, tables_dir, "sealed_records"), nonce).filter(F.col("nonce_hex").isNotNull())
+    return cells.groupBy("wrapped_key", "nonce_hex").agg(F.count(F.lit(1)).alias("cells")).filter(F.col("cells") > 1)
 
 
 def data_key_volume_check(spark: SparkSession, tables_dir: str, limit: int = GCM_RANDOM_NONCE_LIMIT) -> DataFrame:
     """Encryptions per data key (distinct cell texts per wrapped key) against the
     safe limit for random nonces."""
-    sealed = table(spark, tables_dir, "sealed_records")
-    cells = protected_cells(sealed, ()).filter(F.col("cell").isNotNull())
-    parts = cell_parts(F.col("cell"))
-    keyed = cells.filter(F.size(parts) == 2).select(F.get(parts, 0).alias("wrapped_key"), "cell").distinct()
-    counts = keyed.groupBy("wrapped_key").agg(F.count(F.lit(1)).alias("encryptions"))
+    cells = distinct_encryptions(table(spark, tables_dir, "sealed_records"))
+    counts = cells.groupBy("wrapped_key").agg(F.count(F.lit(1)).alias("encryptions"))
     return counts.select(
         "wrapped_key",
         "encryptions",

@@ -282,12 +282,10 @@ def partitioned_seal_write(spark: SparkSession, tables_dir: str, key_id: str = "
 
 
 def redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per record_id with the number of delivered copies."""
+    """One row per record with the number of delivered copies.  Copies are equal
+    in every column, so they are grouped by all of them, which needs no sort."""
     clear = table(spark, tables_dir, "cardholder_records")
-    others = [c for c in clear.columns if c != "record_id"]
-    return clear.groupBy("record_id").agg(
-        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
-    ).select(*clear.columns, "copies")
+    return clear.groupBy(*clear.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def late_record_routing(

@@ -167,36 +167,25 @@ def reader_access_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_undecryptable(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write fully decryptable rows to a clear table and every failing cell to a
-    quarantine (status and cell length only, never the cell text)."""
+    quarantine (status and cell length only, never the cell text).
+
+    The table is decrypted once, into ``output/opened``.  Its partition
+    ``complete=true`` is the clear table; the other one holds no values, only
+    the facts about failed cells that the quarantine is made from.
+    """
     sealed, keys = sealed_and_keys(spark, tables_dir)
     output = output or fresh_path(spark, "quarantine_job")
-    opened = unsealed_with_status(sealed, keys)
-    good = F.col("ssn_status").isin(S.OK, S.NULL) & F.col("card_status").isin(S.OK, S.NULL)
-    opened.filter(good).drop("ssn_status", "card_status").write.parquet(f"{output}/clear")
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(STATUS_NAMES[c]).alias("status"),
-                    F.length(F.col(f"__len_{c}")).cast("int").alias("cell_length"),
-                )
-                for c in PROTECTED
-            ]
-        )
-    )
-    statuses = unseal(
-        sealed.withColumns({f"__len_{c}": F.col(c) for c in PROTECTED}),
-        PROTECTED,
-        keys,
-        status_names=STATUS_NAMES,
-    )
-    quarantine = (
-        statuses.select("record_id", "source_path", cells.alias("q"))
-        .select("record_id", "source_path", "q.column_name", "q.status", "q.cell_length")
-        .filter(~F.col("status").isin(S.OK, S.NULL))
-    )
-    quarantine.write.parquet(f"{output}/quarantine")
+    opened = unsealed_with_status(sealed.withColumns({f"__len_{c}": F.length(c) for c in PROTECTED}), keys)
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(STATUS_NAMES[c]).alias("status"), F.col(f"__len_{c}").alias("cell_length"))
+        for c in PROTECTED
+    ])
+    judged = opened.withColumn("failed", F.filter(cells, lambda q: ~q["status"].isin(S.OK, S.NULL)))
+    judged = judged.withColumn("complete", F.size("failed") == 0)
+    values = {c: F.when(F.col("complete"), F.col(c)) for c in PROTECTED}
+    judged.withColumns(values).select(*sealed.columns, "failed", "complete").write.partitionBy("complete").parquet(f"{output}/opened")
+    incomplete = spark.read.parquet(f"{output}/opened").filter(~F.col("complete"))
+    incomplete.select("record_id", "source_path", F.inline("failed")).write.parquet(f"{output}/quarantine")
     return spark.read.parquet(f"{output}/quarantine")
 
 
