@@ -27,12 +27,14 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
 KINDS = ("assign", "access", "hex", "literal")
 
-PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
-    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"'`,;#(){}\[\]]+))""",
+HEAD = re.compile(r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*)["']?[ \t]*(?P<sign>:=|=>|[:=])[ \t]*""", re.ASCII)
+# The type in ``name: type = value``.
+TYPE = re.compile(
+    r"""(?>(?:&(?:'\w+[ \t]+)?)?(?P<type>[A-Za-z_][\w.]*)(?:[\[<][^\n=:"']*[\]>])?(?:[ \t]*[|&?!][ \t]*[\w.]*(?:[\[<][^\n=:"']*[\]>])?)*)[ \t]*=(?![=>])[ \t]*""",
     re.ASCII,
 )
-NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
+QUOTED = re.compile(r""""(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'""")
+BARE = re.compile(r"""[^\s"'`,;#(){}\[\]]+""", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 # How strongly a part of a name says that its value is secret.
 SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "credential": 3, "credentials": 3, "apikey": 3, "token": 2, "auth": 2, "private": 2, "key": 1, "access": 1, "api": 1, "signing": 1, "session": 1}
@@ -69,18 +71,52 @@ def literal_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, "literal", end) of literals that reach a sensitive name.
 
     Names hold their last literal, in reading order, so one pass over the text
-    carries constants through any chain of assignments.
+    carries constants through any chain of assignments.  The search goes on at
+    the start of a bare value, as that may be a name with a value of its own:
+    in ``a = b = "..."`` and ``a: B="..."`` both names get the literal.
     """
     holds: dict[str, tuple[int, int]] = {}
     scores: dict[tuple[int, int], int] = {}
-    for pair in PAIR.finditer(text) if "=" in text or ":" in text else ():
-        kind = pair.lastgroup
-        value, name = pair[kind], pair["name"]
-        span = pair.span(kind)
-        if kind == "bare" and NAME.fullmatch(value) and value in holds:
-            span = holds[value]
-        holds[name] = span
-        scores[span] = max(scores.get(span, 0), name_weight(name))
+    names: list[str] = []
+    weight = run_end = 0
+
+    def score(span: tuple[int, int]) -> None:
+        scores[span] = max(scores.get(span, 0), weight)
+
+    pair = HEAD.search(text) if "=" in text or ":" in text else None
+    while pair:
+        names.append(pair["name"])
+        weight = max(weight, name_weight(pair["name"]))
+        start = pair.end()
+        typed = TYPE.match(text, start) if pair["sign"] == ":" else None
+        if typed:
+            if start >= run_end:
+                score((start, BARE.match(text, typed.start("type")).end()))
+            weight = max(weight, name_weight(typed["type"]))
+            start = typed.end()
+        span = None
+        if quoted := QUOTED.match(text, start):
+            span = quoted.span(quoted.lastgroup)
+            pair = HEAD.search(text, quoted.end())
+        else:
+            nested = start < run_end
+            if not nested and (bare := BARE.match(text, start)):
+                run_end = bare.end()
+            pair = HEAD.search(text, start)
+            chained = pair is not None and pair.start() == start
+            if start < run_end and not (nested and chained):
+                # Inside a longer run, such as a query string, a value ends at the next name.
+                end = min(run_end, pair.start()) if nested and pair else run_end
+                span = (start, end - (nested and text[end - 1] == "&"))
+                span = holds.get(text[slice(*span)], span)
+            if chained:
+                if span:
+                    score(span)
+                continue
+        if span:
+            score(span)
+            holds.update(dict.fromkeys(names, span))
+        names, weight = [], 0
     return [(a, "literal", b) for (a, b), weight in scores.items() if weight and weight + literal_weight(text[a:b]) >= THRESHOLD]
 
 

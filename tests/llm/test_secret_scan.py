@@ -35,6 +35,19 @@ def test_constants_reach_sensitive_names():
     assert literal_spans("db_passphrase = '<your passphrase>'") == []
 
 
+def test_literals_behind_types_and_second_names(spark):
+    for text in (
+        'db_pwd: str = "Tr0ub4dor99"', "db_pwd: Optional[str] | None = 'Tr0ub4dor99'", "let db_pwd: &'static str = \"Tr0ub4dor99\";",
+        "env: DB_PWD='Tr0ub4dor99'", 'a = db_pwd = "Tr0ub4dor99"', 'db_pwd = a = "Tr0ub4dor99"', "url: http://x/?a=1&db_pwd=Tr0ub4dor99&b=2",
+        "db_pwd: Tr0ub4dor99 = old",
+    ):
+        assert [text[a:b] for a, _, b in literal_spans(text)] == ["Tr0ub4dor99"], text
+    assert literal_spans('title: string = "q8Zr2LmX72"\ndb_pwd: string\n') == []
+    assert len(literal_spans("db_pwd=" * 100_000 + "|db_pwd:1" * 100_000)) <= 2
+    documents = spark.createDataFrame([(1, 'password: string = "hunter2abc"')], "doc_id int, text string")
+    assert "hunter2abc" not in redact_secrets(spark, documents, "").first().text
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = [(1, "a password=hunter2x b", 1), (2, None, 2), (3, "nothing here", None), (3, "nothing here", None)]
     documents = spark.createDataFrame(rows, "doc_id int, text string, secrets int")
