@@ -38,7 +38,11 @@ BARE = re.compile(r"""[^\s"'`,;#(){}\[\]]+""", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 # How strongly a part of a name says that its value is secret.
 SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "credential": 3, "credentials": 3, "apikey": 3, "token": 2, "auth": 2, "private": 2, "key": 1, "access": 1, "api": 1, "signing": 1, "session": 1}
-PLACEHOLDER = re.compile(r"(?i)^(?:<.*>|\$\{?.*|%.*%|x+|\*+|null|none|true|false|changeme|example|your.*|todo|test)$", re.ASCII)
+# A variable such as $DB_PASSWORD2 or $dbPassword has no digits between small letters, unlike many passwords that begin with "$".
+PLACEHOLDER = re.compile(
+    r"(?i)^(?:<.*>|(?-i:\$(?:[A-Z_][A-Z0-9_]*|[A-Za-z_]+[0-9]*))|\$\{+[\w. ]+\}+|\$\(.*\)|\{\{.*\}\}|%.*%|x+|\*+|null|none|true|false|changeme|example|your.*|todo|test)$",
+    re.ASCII,
+)
 MIN_LITERAL, THRESHOLD = 8, 3.5
 
 
@@ -57,14 +61,20 @@ def name_weight(name: str) -> int:
     return sum(SENSITIVE.get(part, 0) for part in {p.lower() for p in NAME_PART.findall(name)})
 
 
-def literal_weight(value: str) -> float:
+def names_secret(name: str) -> bool:
+    """Whether a part of the name, such as ``password``, says by itself that the value is secret."""
+    return any(SENSITIVE.get(p.lower()) == 3 for p in NAME_PART.findall(name))
+
+
+def literal_weight(value: str, phrase: bool = False) -> float:
     """Up to 2 for a long mixed literal; below any threshold for placeholders,
-    short values and values with blanks."""
-    if len(value) < MIN_LITERAL or PLACEHOLDER.match(value) or any(c.isspace() for c in value):
+    short values and, unless it may be a ``phrase``, values with blanks."""
+    blanks = any(c.isspace() for c in value)
+    if len(value) < MIN_LITERAL or PLACEHOLDER.match(value) or (blanks and not phrase):
         return -math.inf
     size = len(value)
     bits = -sum(n / size * math.log2(n / size) for n in Counter(value).values())
-    return min(bits / 2, 2.0) if any(c.isdigit() for c in value) or bits > 3.5 else 0.0
+    return min(bits / 2, 2.0) if blanks or any(c.isdigit() for c in value) or bits > 3.5 else 0.0
 
 
 def literal_spans(text: str) -> list[tuple[int, str, int]]:
@@ -77,6 +87,7 @@ def literal_spans(text: str) -> list[tuple[int, str, int]]:
     """
     holds: dict[str, tuple[int, int]] = {}
     scores: dict[tuple[int, int], int] = {}
+    phrases: set[tuple[int, int]] = set()
     names: list[str] = []
     weight = run_end = 0
 
@@ -116,8 +127,10 @@ def literal_spans(text: str) -> list[tuple[int, str, int]]:
         if span:
             score(span)
             holds.update(dict.fromkeys(names, span))
+            if weight >= 3 and any(map(names_secret, names)):
+                phrases.add(span)
         names, weight = [], 0
-    return [(a, "literal", b) for (a, b), weight in scores.items() if weight and weight + literal_weight(text[a:b]) >= THRESHOLD]
+    return [(a, "literal", b) for (a, b), weight in scores.items() if weight and weight + literal_weight(text[a:b], (a, b) in phrases) >= THRESHOLD]
 
 
 def _joined(spans: list[tuple[int, str, int]]) -> str:

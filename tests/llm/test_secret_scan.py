@@ -48,6 +48,17 @@ def test_literals_behind_types_and_second_names(spark):
     assert "hunter2abc" not in redact_secrets(spark, documents, "").first().text
 
 
+def test_phrases_and_dollar_signs(spark):
+    for value in ("correct horse battery staple", "$tr0ngPa55word", "$2b$12$abcdefghijklmnopqrstuv", "${DB:-Tr0ub4dor99}"):
+        text = f'db_passphrase = "{value}"'
+        assert [text[a:b] for a, _, b in literal_spans(text)] == [value]
+    for value in ("$DB_PASSWORD2", "$dbPassword", "${DB_PASSWORD}", "${{ secrets.DB_PASSWORD }}", "{{ db_password }}"):
+        assert literal_spans(f'db_passphrase = "{value}"') == []
+    assert literal_spans('session_key = "the order of the day"') == []
+    documents = spark.createDataFrame([(1, 'password = "correct horse battery"')], "doc_id int, text string")
+    assert redact_secrets(spark, documents, "").first().text == '[SECRET]"'
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = [(1, "a password=hunter2x b", 1), (2, None, 2), (3, "nothing here", None), (3, "nothing here", None)]
     documents = spark.createDataFrame(rows, "doc_id int, text string, secrets int")
