@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldseal.llm.texts import corpus_table, let, positions
+from fieldseal.llm.texts import corpus_table, let, positions, row_key
 from fieldseal.session import reliable_checkpoint
 
 SHINGLE_WORDS = 5
@@ -60,7 +60,7 @@ def _blocks(fingerprint: Column, radius: int) -> Column:
 
 
 def _windows(shingles: DataFrame, items: DataFrame) -> DataFrame:
-    """(id, hashes) of the item-sized windows around shared shingles.
+    """(row, id, start, hashes) of the item-sized windows around shared shingles.
 
     The benchmark's distinct shingles are counted and broadcast while few; in
     any case only rows that share a shingle go on.
@@ -68,23 +68,19 @@ def _windows(shingles: DataFrame, items: DataFrame) -> DataFrame:
     places = items.select(F.posexplode("hashes").alias("at", "h"), F.size("hashes").alias("n")).distinct()
     places = reliable_checkpoint(places)
     few = places.count() <= BROADCAST_SHINGLES
-    hits = shingles.select("id", F.posexplode("hashes").alias("pos", "h")).join(F.broadcast(places) if few else places, "h")
-    spans = hits.select("id", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), (F.col("pos") - F.col("at") + F.col("n")).alias("stop")).distinct()
-    per_document = reliable_checkpoint(spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    found = shingles.join(per_document.withColumnRenamed("id", "span_id"), F.col("id").eqNullSafe(F.col("span_id")))
+    hits = shingles.select("row", F.posexplode("hashes").alias("pos", "h")).join(F.broadcast(places) if few else places, "h")
+    spans = hits.select("row", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), (F.col("pos") - F.col("at") + F.col("n")).alias("stop")).distinct()
+    per_document = reliable_checkpoint(spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    found = shingles.join(per_document, "row")
     cut = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.slice("hashes", s["start"] + 1, s["stop"] - s["start"]).alias("hashes")))
-    return found.select("id", F.explode(cut).alias("w")).select("id", "w.start", "w.hashes").distinct()
+    return found.select("row", "id", F.explode(cut).alias("w")).select("row", "id", "w.start", "w.hashes").distinct()
 
 
-def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS) -> DataFrame:
-    """Benchmark items (item_id, text) found in documents (doc_id, text).
-
-    Returns one row per document and item: doc_id, item_id, first_shingle
-    (position of the best window, in words from 0) and similarity.  NULL and
-    empty texts match nothing.  Rows of ``documents`` with equal ids, NULL
-    included, are reported as one document.
-    """
-    shingles = documents.select(F.col("doc_id").alias("id"), shingle_hashes(F.col("text")).alias("hashes"))
+def matching_windows(documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS) -> DataFrame:
+    """(row, id, start, item_id, similarity) of the windows that resemble an
+    item; ``row`` is the ``row_key`` of the document, so that rows without an
+    id, or with the same one, are told apart."""
+    shingles = documents.select(row_key(documents).alias("row"), F.col("doc_id").alias("id"), shingle_hashes(F.col("text")).alias("hashes"))
     items = benchmark.select("item_id", shingle_hashes(F.col("text")).alias("hashes")).where(F.size("hashes") > 0)
     items = reliable_checkpoint(items.distinct().withColumn("item_print", simhash(F.col("hashes"))))
     windows = reliable_checkpoint(_windows(shingles, items).withColumn("print", simhash(F.col("hashes"))).withColumn("window", F.xxhash64("hashes")))
@@ -110,8 +106,20 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, min_similar
         .agg((F.sum(F.least("ours", "theirs")) / F.sum(F.greatest("ours", "theirs"))).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
+    return windows.join(similar, "window").select("row", "id", "start", "item_id", "similarity")
+
+
+def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS) -> DataFrame:
+    """Benchmark items (item_id, text) found in documents (doc_id, text).
+
+    Returns one row per document and item: doc_id, item_id, first_shingle
+    (position of the best window, in words from 0) and similarity.  NULL and
+    empty texts match nothing.  Rows of ``documents`` with equal ids, NULL
+    included, are searched one by one and reported together.
+    """
     return (
-        windows.join(similar, "window").groupBy(F.col("id").alias("doc_id"), "item_id")
+        matching_windows(documents.select("doc_id", "text"), benchmark, min_similarity, radius)
+        .groupBy(F.col("id").alias("doc_id"), "item_id")
         .agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.back")).alias("first_shingle"), "best.similarity")
     )
@@ -123,7 +131,7 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """``documents`` without those that hold a benchmark item.  Rows without
-    an id are judged as one document."""
-    found = find_benchmark_items(documents, corpus_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("found_id")).distinct()
-    return documents.join(found, documents["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    """``documents`` without those that hold a benchmark item.  Every row is
+    judged by its own text, whatever its id."""
+    found = matching_windows(documents, corpus_table(spark, tables_dir, "benchmark")).select(F.col("row").alias("found_row")).distinct()
+    return documents.join(found, row_key(documents) == found["found_row"], "left_anti")

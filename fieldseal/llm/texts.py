@@ -40,6 +40,13 @@ def id_hash_remainder(doc_id: Column, modulus: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % modulus
 
 
+def row_key(documents: DataFrame) -> Column:
+    """A hash of all columns but maps: equal for identical rows only, whether
+    or not they have an id."""
+    columns = [F.col(f"`{name}`") for name, kind in documents.dtypes if "map<" not in kind]
+    return F.struct(F.xxhash64(*columns).alias("wide"), F.hash(*columns).alias("narrow"))
+
+
 def byte_blocks(texts: Iterable[str | None], size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Whole texts as UTF-8 bytes in blocks of about ``size`` bytes.
 

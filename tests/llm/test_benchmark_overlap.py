@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from fieldseal.llm.benchmark_overlap import find_benchmark_items
+from fieldseal.llm.benchmark_overlap import drop_contaminated, find_benchmark_items
 
 DOCUMENTS = "doc_id int, text string, item_id string, hashes string"
 
@@ -37,6 +37,16 @@ def test_items_are_found_within_longer_texts(spark):
     assert {(0, 0), (1, 1), (3, 3)} <= expected
 
 
+def test_only_rows_that_hold_an_item_are_dropped(spark, tmp_path):
+    item = " ".join(f"w{i}" for i in range(40))
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"before {item} after"), (None, "clean one"), (None, None), (4, item), (4, "clean two"), (4, item), (5, "clean two")]
+    documents = spark.createDataFrame([(*r, "x", "y") for r in rows], DOCUMENTS)
+    kept = drop_contaminated(spark, documents, str(tmp_path))
+    assert kept.columns == documents.columns
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept.collect()) == [("4", "clean two"), ("5", "clean two"), ("None", "None"), ("None", "clean one")]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     items = spark.createDataFrame([(1, "some words to look for")], "item_id int, text string")
