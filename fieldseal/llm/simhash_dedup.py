@@ -21,11 +21,11 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldseal.llm.components import components
-from fieldseal.llm.texts import corpus_table
+from fieldseal.llm.texts import corpus_table, row_key
 from fieldseal.session import reliable_checkpoint
 
 BITS = 64
@@ -57,14 +57,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(starts)).tobytes(), "big", signed=True)
 
 
-def with_fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint as a signed long) for every row."""
+def with_fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, *more: Column) -> DataFrame:
+    """(doc_id, ``more``, fingerprint as a signed long) for every row."""
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return documents.select("doc_id", of("text").alias("fingerprint"))
+    return documents.select("doc_id", *more, of("text").alias("fingerprint"))
 
 
 def close_pairs(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,6 +162,13 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE) -> Da
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_links_within_groups(radius), "u long, v long").distinct()
 
 
+def with_roots(distinct: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
+    """``distinct`` fingerprints with one more column, ``root``: the smallest
+    fingerprint of the group."""
+    roots = components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -173,8 +180,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     """
     prints = reliable_checkpoint(with_fingerprints(documents, shingle_words))
     distinct = reliable_checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = with_roots(distinct, radius)
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(lowest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
@@ -186,9 +192,21 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group, the one
-    with the smallest doc_id.  Rows without an id are kept; rows that repeat
-    an id are one document and stay or go together."""
-    groups = near_duplicate_groups(documents)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with exactly one row of each near-duplicate group: the one
+    with the smallest doc_id, or one without an id if the group has no other.
+
+    Only hashes of rows are grouped and compared.  Texts are shuffled by group
+    only where the chosen row was delivered several times.
+    """
+    prints = with_fingerprints(documents, SHINGLE_WORDS, row_key(documents).alias("row"))
+    rows = reliable_checkpoint(prints.groupBy("fingerprint", "doc_id", "row").agg(F.count("*").alias("n")))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "fingerprint", "n")
+    firsts = reliable_checkpoint(rows.groupBy("fingerprint").agg(F.min(order).alias("first")))
+    chosen = reliable_checkpoint(with_roots(firsts).groupBy("root").agg(F.min("first").alias("first")).select("first.row", "first.n"))
+    repeated = chosen.where("n > 1").select(F.col("row").alias("marked_row"))
+    dropped = rows.join(chosen.where("n = 1"), "row", "left_anti").select(F.col("row").alias("marked_row"))
+    kept = documents.join(dropped, row_key(documents) == dropped["marked_row"], "left_anti")
+    if repeated.isEmpty():
+        return kept
+    again = documents.join(repeated, row_key(documents) == repeated["marked_row"])
+    return kept.union(again.dropDuplicates(["marked_row"]).drop("marked_row"))

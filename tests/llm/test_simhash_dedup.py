@@ -71,5 +71,14 @@ def test_groups_and_kept_documents(spark):
     assert found == {(5, 3), (3, 3), (8, 8), (9, 8), (7, 7), (None, 3)}
     kept = keep_one_per_group(spark, documents, "")
     assert kept.columns == documents.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "3", "7", "8", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "7", "8"]
     assert near_duplicate_groups(documents.limit(0)).collect() == []
+
+
+def test_one_row_is_kept_whatever_the_ids(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(200)) for w in ("x", "y", "z"))
+    rows = [(None, first), (None, first), (None, first + " end"), (None, second), (1, third), (2, third), (2, "an unlike text"), (2, "an unlike text")]
+    documents = spark.createDataFrame(rows, "doc_id int, text string")
+    kept = [(r.doc_id, r.text[:2]) for r in keep_one_per_group(spark, documents, "").collect()]
+    assert sorted(kept, key=str) == [(1, "z0"), (2, "an"), (None, "x0"), (None, "y0")]
+    assert keep_one_per_group(spark, documents.limit(0), "").collect() == []
