@@ -37,13 +37,15 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-def feature_buckets(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def feature_buckets(data: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(positions, buckets) of the n-grams of each length, then of the words
     and of the words that repeat the one before them.
 
     An n-gram may begin or end with white space, which marks a word boundary,
-    but has none inside.
+    but has none inside.  Texts begin at ``pieces`` and end with a space; no
+    feature reaches from one into the next.
     """
+    closing = pieces[1:] - 1
     space = (data == 32) | ((data >= 9) & (data <= 13))
     wide = data.astype(np.uint64)
     shift = np.uint64(64 - 16)
@@ -57,6 +59,7 @@ def feature_buckets(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]
         inner = ~space[1 : 1 + count]
         for k in range(2, n - 1):
             inner &= ~space[k : k + count]
+        inner[closing[closing < count]] = False
         at = np.flatnonzero(inner)
         yield at, ((packed[at] * MIXER) >> shift).astype(np.int64)
     edges = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).astype(np.int8)))
@@ -66,7 +69,10 @@ def feature_buckets(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((wide + np.uint64(1)) * _powers(int(WORD_BASE), len(data)), dtype=np.uint64)))
         hashes = (sums[ends] - sums[starts]) * _powers(inverse, len(data))[starts]
         yield starts, ((hashes * MIXER) >> shift).astype(np.int64)
-        again = starts[1:][hashes[1:] == hashes[:-1]]
+        same = hashes[1:] == hashes[:-1]
+        first = np.searchsorted(starts, pieces)
+        same[first[(first > 0) & (first < len(starts))] - 1] = False
+        again = starts[1:][same]
         for bucket in REPEATED_WORD:
             yield again, np.full(len(again), bucket)
 
@@ -83,7 +89,7 @@ class QualityModel:
         totals, counts = np.zeros(len(texts)), np.zeros(len(texts))
         for rows, starts, data in byte_blocks(texts):
             gained, found = np.zeros(len(data)), np.zeros(len(data))
-            for at, buckets in feature_buckets(data):
+            for at, buckets in feature_buckets(data, starts):
                 gained[at] += self.weights[buckets]
                 found[at] += 1
             np.add.at(totals, rows, np.add.reduceat(gained, starts))
@@ -95,8 +101,8 @@ def _histograms(texts: pd.Series) -> pd.DataFrame:
     found = []
     for text in texts:
         counts = np.zeros(BUCKETS)
-        for _, _, data in byte_blocks([text]):
-            for _, buckets in feature_buckets(data):
+        for _, starts, data in byte_blocks([text]):
+            for _, buckets in feature_buckets(data, starts):
                 counts += np.bincount(buckets, minlength=BUCKETS)
         used = np.flatnonzero(counts)
         found.append((used.astype(np.uint16).tobytes(), (counts[used] / max(counts.sum(), 1)).astype(np.float32).tobytes()))

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -43,6 +44,15 @@ def test_quality_is_learned_from_text(spark, texts):
     assert ((untrained.scores(pd.Series(["some text"])) >= 0)).all()
 
 
+def test_quality_does_not_depend_on_neighbours():
+    weights = np.random.default_rng(5).normal(0, 9, quality_classifier.BUCKETS)
+    model = quality_classifier.QualityModel(weights, 0.1)
+    texts = ["one two", "two", "", None, "two two", " ", "a", "a b", "b"]
+    alone = [model.scores(pd.Series([t]))[0] for t in texts]
+    assert np.allclose(model.scores(pd.Series(texts)), alone)
+    assert np.allclose(model.scores(pd.Series(texts[::-1])), alone[::-1])
+
+
 def test_held_out_accuracy(spark, data_root):
     tables = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
