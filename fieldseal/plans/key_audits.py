@@ -274,7 +274,7 @@ def key_rotation_rewrap(spark: SparkSession, tables_dir: str, target: str = "mk-
         old, new = F.col(f"__old_{c}"), F.col(f"__new_{c}")
         short = "ssn" if c == "ssn" else "card"
         flags[f"{short}_rewrapped"] = F.coalesce(old != new, F.lit(False))
-        flags[f"{short}_payload_kept"] = F.when(old.isNotNull(), _payload_text(old) == _payload_text(new))
+        flags[f"{short}_payload_kept"] = F.when(old.isNotNull(), _payload_text(old).eqNullSafe(_payload_text(new)))
     checks = checks.withColumns(flags)
     old_open = unseal(checks, [f"__old_{c}" for c in PROTECTED], keys, status_names={f"__old_{c}": f"__os_{c}" for c in PROTECTED})
     both = unseal(old_open, [f"__new_{c}" for c in PROTECTED], target_only)

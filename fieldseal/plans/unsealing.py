@@ -81,6 +81,13 @@ def cell_outcomes(sealed: DataFrame, master_keys: DataFrame) -> DataFrame:
     )
 
 
+def opening_names(master_keys: DataFrame) -> DataFrame:
+    """``key_id, opens_as``: the id under which a key's cells are reported.
+    Master keys with equal bytes open the same cells and share the smallest id."""
+    same_key = Window.partitionBy("master_key")
+    return master_keys.select("key_id", F.min("key_id").over(same_key).alias("opens_as"))
+
+
 def changed_grants(grants: DataFrame, changes: DataFrame) -> DataFrame:
     """``reader, key_id, held_before, held_after`` for every key that a reader
     holds now or that a planned change names.
@@ -107,11 +114,9 @@ def reader_grant_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     bytes open the same cells, so they count as one key.
     """
     sealed, keys = sealed_and_keys(spark, tables_dir)
-    same_key = Window.partitionBy("master_key")
-    named = keys.select("key_id", F.min("key_id").over(same_key).alias("opens_as"))
     changed = (
         changed_grants(table(spark, tables_dir, "key_grants"), table(spark, tables_dir, "grant_changes"))
-        .join(named, "key_id").groupBy("reader", "opens_as")
+        .join(opening_names(keys), "key_id").groupBy("reader", "opens_as")
         .agg(F.max("held_before").alias("held_before"), F.max("held_after").alias("held_after"))
         .filter(F.col("held_before") != F.col("held_after"))
         .select("reader", "opens_as", F.when(F.col("held_after"), "gained").otherwise("lost").alias("change"))
@@ -136,9 +141,9 @@ def reader_access_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("cells"))
     )
     summary_list = summary.agg(F.collect_list(F.struct("column_name", "status", "key_id", "cells"))).scalar()
-    present = grants.join(keys.select("key_id"), "key_id", "left_semi")
+    present = grants.join(opening_names(keys), "key_id")
     readers = grants.select("reader").distinct().join(
-        present.groupBy("reader").agg(F.collect_set("key_id").alias("held")), "reader", "left"
+        present.groupBy("reader").agg(F.collect_set("opens_as").alias("held")), "reader", "left"
     ).withColumn("held", F.coalesce("held", F.array().cast("array<string>")))
     per_column = readers.withColumn("summary", summary_list).withColumn(
         "column_name", F.explode(F.array(*[F.lit(c) for c in PROTECTED]))
@@ -203,11 +208,15 @@ def crypto_erase_by_key(spark: SparkSession, tables_dir: str, withdrawn: str = "
     """Cells that withdrawing master key ``withdrawn`` would make unreadable, per file.
 
     A cell open today becomes ``key_unavailable`` exactly when the withdrawn key
-    is the one that opens its header, so one decrypt pass gives both states.
+    is the only one that opens its header, so one decrypt pass gives both
+    states.  A key that another id holds too takes nothing away.
     """
     sealed, keys = sealed_and_keys(spark, tables_dir)
     cells = cell_outcomes(sealed, keys).filter(F.col("status") == S.OK)
-    erased = F.col("key_id") == F.lit(withdrawn)
+    lost = keys.groupBy("master_key").agg(F.max("key_id").alias("last"), F.min("key_id").alias("first")).filter(
+        (F.col("first") == withdrawn) & (F.col("last") == withdrawn)
+    )
+    erased = F.coalesce(F.col("key_id") == lost.select("first").scalar(), F.lit(False))
     return (
         cells.groupBy("source_path")
         .agg(F.count_if(erased).alias("erased_cells"), F.count_if(~erased).alias("remaining_ok"))

@@ -17,7 +17,6 @@ from fieldseal.operators.envelope import seal
 from fieldseal.operators.keyring import generate_group_keyring
 from fieldseal.plans.common import table
 from fieldseal.session import fresh_path
-from fieldseal.sources.csv_files import read_csv
 from fieldseal.sources.uploads import (
     EXPECTED_HEADER,
     REQUIRED,
@@ -26,6 +25,7 @@ from fieldseal.sources.uploads import (
     has_required,
     header_line,
     header_names,
+    split_fields,
 )
 
 KEY_ID = "mk-pci-2025"
@@ -293,13 +293,17 @@ def incremental_seal_restart(spark: SparkSession, tables_dir: str, key_id: str =
 
 def csv_scan_paths(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write each distinct upload path with its body as a file, then read every
-    path whose header is the expected one in a single CSV scan and report the
-    rows and malformed rows each contributed."""
+    path whose header is the expected one in a single scan and report the rows
+    and malformed rows each contributed.
+
+    Lines end at LF or CRLF only and are cut into fields as in ``csv_scan``.
+    The files are scanned as text, so large ones are read by many tasks.  The
+    header line always has the expected fields, so it is taken off the count.
+    """
     files = table(spark, tables_dir, "landing_files")
     output = output or fresh_path(spark, "upload_files")
     distinct = files.select("path", "body").dropDuplicates(["path"])
-    listed = distinct.withColumn("__ok", exact_header(header_names(F.col("body"))))
-    stored = listed.withColumn("__dir", F.sha2(F.col("path"), 256))
+    stored = distinct.withColumn("__ok", exact_header(header_names(F.col("body")))).withColumn("__dir", F.sha2(F.col("path"), 256))
     (
         stored.select("__dir", "body")
         .repartition("__dir")
@@ -308,32 +312,13 @@ def csv_scan_paths(spark: SparkSession, tables_dir: str, output: str | None = No
         .text(f"{output}/files")
     )
     chosen = stored.filter("__ok").select("path", "__dir")
-    raw = read_csv(
-        spark,
-        f"{output}/files",
-        schema="first_last_name string, ssn string, credit_card_number string, _corrupt string, __dir string",
-        multi_line=False,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="_corrupt",
-        encoding="UTF-8",
-    )
+    scanned = spark.read.schema("value string, __dir string").option("lineSep", "\n").text(f"{output}/files")
     # Joining on the folder column prunes the scan to the chosen files.
-    raw = raw.join(chosen.select("__dir"), "__dir", "left_semi")
-    # The parser checks a line's field count only against the columns it is
-    # asked for, and reads the corrupt-record column only beside data columns,
-    # so all three are stored with the flag before the rows are counted.
-    raw.select(
-        "__dir",
-        F.col("_corrupt").isNotNull().alias("__bad"),
-        *REQUIRED,
-    ).write.parquet(f"{output}/parsed")
-    rows = spark.read.parquet(f"{output}/parsed")
-    counts = rows.groupBy("__dir").agg(F.count(F.lit(1)).alias("rows"), F.count_if("__bad").alias("malformed"))
-    return chosen.join(counts, "__dir", "left").select(
-        "path",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("malformed", F.lit(0)).cast("bigint").alias("malformed"),
+    lines = scanned.join(chosen.select("__dir"), "__dir", "left_semi").withColumn("line", F.regexp_replace("value", "\r$", ""))
+    counts = lines.filter("line != ''").groupBy("__dir").agg(
+        (F.count(F.lit(1)) - 1).alias("rows"), F.count_if(F.size(split_fields(F.col("line"))) != len(REQUIRED)).alias("malformed")
     )
+    return chosen.join(counts, "__dir").select("path", "rows", "malformed")
 
 
 # Equivalent SQL (DuckDB dialect) stating what some jobs above return, used to

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -126,6 +126,11 @@ def try_decrypt_stream(
     )
 
 
+def hour_of(time: Column) -> Column:
+    """``time`` cut to its hour, without a time zone."""
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
+
+
 def status_by_hour_stream(
     stream: DataFrame,
     columns: Sequence[str],
@@ -146,7 +151,7 @@ def status_by_hour_stream(
         F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(names[c]).alias("status")) for c in columns])
     )
     counts = (
-        opened.select(F.date_trunc("hour", F.col(time_col)).alias("hour"), cells.alias("c"))
+        opened.select(hour_of(F.col(time_col)).alias("hour"), cells.alias("c"))
         .groupBy("hour", "c.column_name", "c.status")
         .agg(F.count(F.lit(1)).alias("cells"))
     )
