@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldseal.session import fresh_path
+
 SPACE = r"[\x20\x09-\x0D]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 BLOCK_BYTES = 1 << 20
@@ -19,6 +21,14 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to a new shared folder and read back, so that it is
+    made once and a lost executor costs no more than this step."""
+    path = fresh_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to ``value``, which is evaluated once per row however
     often the body, or a function inside it, refers to it."""
