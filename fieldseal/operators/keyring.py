@@ -128,6 +128,15 @@ def kept_keyring(spark: SparkSession, master_keys: DataFrame, key_id: str, colum
     return KeyRing(frame, (), {r.column_name: r.wrapped_key for r in rows.collect()})
 
 
+def kept_secret(spark: SparkSession, master_keys: DataFrame, key_id: str, location: str) -> Column:
+    """The secret key stored at ``location``, made there by the first call, for
+    indexes and tokens that later runs must be able to compute again.  It is
+    stored only wrapped under ``key_id``, without which the job fails."""
+    kept = kept_keyring(spark, master_keys, key_id, ["index"], location)
+    failure = F.raise_error(F.lit(f"master key {key_id} does not open the key in {location}")).cast("binary")
+    return F.coalesce(kept.frame.select("data_key").scalar(), failure)
+
+
 def _random_key_adder(n_bytes: int):
     """A ``mapInPandas`` function adding a fresh random ``data_key`` per row.
 
