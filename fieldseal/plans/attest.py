@@ -35,15 +35,11 @@ def _joined(digests: Column) -> Column:
     return F.sha2(F.array_join(F.array_sort(F.collect_list(digests)), ","), 256)
 
 
-def _records(spark: SparkSession, proof: str, id_type: str) -> DataFrame:
-    return spark.read.schema(f"record {id_type}, digest string, place string, branch string").parquet(f"{proof}/records")
-
-
 def write_proof(table: DataFrame, output: str, id_column: str = "record_id") -> str:
     """Write the proof of ``table`` to ``output`` and return its root.
 
-    ``records`` has a digest for each record, in folders by branch, ``branches``
-    one for each branch, and ``root`` the root, which is '' for an empty table.
+    ``records`` has a digest for each record, in the order of the tree,
+    ``branches`` one for each branch, and ``root`` the root, '' for an empty table.
     Rows that share an id are one record; how often each of them occurs is part
     of its digest.
     """
@@ -52,10 +48,10 @@ def write_proof(table: DataFrame, output: str, id_column: str = "record_id") ->
     records = counted.groupBy("record").agg(_joined(F.concat("row", F.lit("*"), F.col("n").cast("string"))).alias("digest"))
     named = F.coalesce(record.cast("string"), F.lit("-"))
     placed = records.withColumn("place", F.substring(F.sha2(named, 256), 1, LEVELS[0]))
-    branch = F.concat(F.lit("branch-"), F.substring("place", 1, BRANCH_DIGITS))
-    placed.withColumn("branch", branch).hint("rebalance", "branch").write.partitionBy("branch").parquet(f"{output}/records")
+    ordered = placed.withColumn("branch", F.substring("place", 1, BRANCH_DIGITS)).repartitionByRange("place").sortWithinPartitions("place")
+    ordered.write.parquet(f"{output}/records")
 
-    level = _records(spark, output, dict(placed.dtypes)["record"]).select("place", F.concat(named, F.lit("="), "digest").alias("digest"))
+    level = spark.read.parquet(f"{output}/records").select("place", F.concat(named, F.lit("="), "digest").alias("digest"))
     for digits in LEVELS:
         level = level.groupBy(F.substring("place", 1, digits).alias("place")).agg(_joined(F.concat("place", F.lit("="), "digest")).alias("digest"))
         if digits <= BRANCH_DIGITS:
@@ -70,16 +66,16 @@ def root_of(spark: SparkSession, proof: str) -> str:
     return root.digest if root else ""
 
 
-def changed_records(spark: SparkSession, earlier: str, later: str, id_type: str = "bigint") -> DataFrame:
+def changed_records(spark: SparkSession, earlier: str, later: str) -> DataFrame:
     """record_id and change for every record by which two proofs differ:
     'removed', 'added', or 'altered' if it has other values or occurs more or
-    less often.  Folders of branches with equal digests are not read."""
+    less often.  The scan skips stretches that hold only branches with equal digests."""
     differing: list[str] = []
     if root_of(spark, earlier) != root_of(spark, later):
         sides = [spark.read.parquet(f"{proof}/branches") for proof in (earlier, later)]
         unequal = sides[0].exceptAll(sides[1]).union(sides[1].exceptAll(sides[0]))
-        differing = [f"branch-{r.place}" for r in unequal.select("place").distinct().collect()]
-    a, b = (_records(spark, proof, id_type).filter(F.col("branch").isin(differing)).select("record", "digest").alias(name) for proof, name in ((earlier, "a"), (later, "b")))
+        differing = [r.place for r in unequal.select("place").distinct().collect()]
+    a, b = (spark.read.parquet(f"{proof}/records").filter(F.col("branch").isin(differing)).select("record", "digest").alias(name) for proof, name in ((earlier, "a"), (later, "b")))
     change = F.when(F.col("b.digest").isNull(), "removed").when(F.col("a.digest").isNull(), "added").otherwise("altered")
     joined = a.join(b, F.col("a.record").eqNullSafe(F.col("b.record")), "full").filter(~F.col("a.digest").eqNullSafe(F.col("b.digest")))
     return joined.select(F.coalesce("a.record", "b.record").alias("record_id"), change.alias("change"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from fieldseal.plans.attest import changed_records, write_proof
 
 SCHEMA = "record_id long, name string, cell binary"
@@ -31,7 +29,7 @@ def test_each_change_is_named(spark, tmp_path):
     found = {tuple(r) for r in changed_records(spark, f"{tmp_path}/a", f"{tmp_path}/b").collect()}
     assert found == {(3, "removed"), (4, "removed"), (None, "removed"), (7000, "added"), *((i, "altered") for i in (9, 5000, 5001, 5002))}
     plan = changed_records(spark, f"{tmp_path}/a", f"{tmp_path}/b")._jdf.queryExecution().toString()
-    assert "PartitionFilters: [branch" in plan and len(os.listdir(tmp_path / "a" / "records")) > 200
+    assert "PushedFilters: [In(branch" in plan
 
 
 def test_empty_tables(spark, tmp_path):
