@@ -13,8 +13,13 @@ corpus with each other is narrowed down in three steps that lose no repeat:
    its suffixes in a suffix array, by Larsson-Sadakane refinement: groups that
    share a prefix are split by the ranks of what follows, which doubles the
    prefix.  Neighbours whose common prefix, found by Kasai's rule, is as long
-   as a window are repeats.  Anchors with very many pieces are spread over
-   several shards, whose windows are merged afterwards by binary search.
+   as a window are repeats.
+
+A short line that very many documents share gives an anchor with very many
+pieces.  These are first cut in two, again and again, and dealt by what all
+windows of a part have in common besides the anchor, so that only parts that
+agree in ever more bytes stay together.  What is still too much for one shard is
+spread over several, whose windows are merged afterwards by binary search.
 
 Digests and positions are shuffled for all pieces, and texts, compressed, to
 take out the pieces of step 3 and to bring the found ranges back.
@@ -24,6 +29,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -40,9 +46,11 @@ ANCHOR_BYTES = 32
 READ_BYTES = 1 << 20
 SHARD_PIECES = 2048
 SHARD_BYTES = 1 << 20
+HALVINGS = 4
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 PLACE_BITS = 21
 PIECE = ("row", "start", "windows", "anchor", "digest")
+PART = "group long, part long, anchor long, digest long, base int, bytes binary, core int, size int"
 
 
 def _packed(data: np.ndarray) -> np.ndarray:
@@ -171,7 +179,7 @@ def repeated_windows(data: np.ndarray, windows: np.ndarray, length: int = LENGTH
 def _repeats_in_shards(length: int):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def shard(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.drop_duplicates(["anchor", "digest"])  # documents given twice bring their pieces twice
+            rows = rows.drop_duplicates(["anchor", "digest", "base"])  # documents given twice bring their pieces twice
             data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
             sizes = rows["bytes"].map(len).to_numpy()
             begin, windows = np.cumsum(sizes) - sizes, sizes - length + 1
@@ -191,6 +199,7 @@ def _repeats_in_shards(length: int):
                 shared = shared[one]
                 result = pd.concat([result, pd.DataFrame({"piece": shared, "lower": offset[shared], "upper": offset[shared] + 1, "window": marks})])
             source = rows.iloc[owner[result["piece"].to_numpy(np.int64)]]
+            result[["lower", "upper"]] += source["base"].to_numpy()[:, None]
             return result.assign(anchor=source["anchor"].to_numpy(), digest=source["digest"].to_numpy(), window=result["window"].astype("Int64")).drop(columns="piece")
 
         held: pd.DataFrame | None = None
@@ -265,6 +274,53 @@ def _stored(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def _halved(length: int):
+    """Cut pieces in two: windows that have more bytes before the part that they
+    all share, and those that have more behind it.  The shared part grows by
+    these bytes, and its hash is the group.  Equal windows stay in one group."""
+
+    def halve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for anchor, digest, base, raw, core, size in batch[["anchor", "digest", "base", "bytes", "core", "size"]].itertuples(index=False):
+                if not size:
+                    core, size = int(np.argmax(_anchor_hashes(np.frombuffer(raw, np.uint8)).view(np.int64) == anchor)), ANCHOR_BYTES
+                windows, wider = len(raw) - length + 1, -(-(length - size) // 2)
+                middle = min(max(core - wider + 1, 0), windows)
+                for first, last, begin, end in ((0, middle, core - wider, core + size), (middle, windows, core, core + length - wider + 1)):
+                    if first < last:
+                        part = raw[first : last + length - 1]
+                        group, kind = xxhash.xxh3_64_intdigest(raw[begin:end]), xxhash.xxh3_64_intdigest(part)
+                        rows.append((group, kind, anchor, digest, base + first, part, begin - first, min(end - begin, length)))
+            made = pd.DataFrame(rows, columns=[field.split()[0] for field in PART.split(", ")])
+            yield made.assign(group=made["group"].astype(np.uint64).astype(np.int64), part=made["part"].astype(np.uint64).astype(np.int64))
+
+    return halve
+
+
+def _parts_of_crowded_anchors(pieces: DataFrame, length: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Parts of ``pieces`` (anchor, digest, bytes) to be searched in shards, one
+    of each kind, and the ranges of parts that are there twice as a whole."""
+    searched: list[DataFrame] = []
+    whole: list[DataFrame] = []
+    crowded = pieces.withColumns({name: F.lit(0) for name in ("base", "core", "size")})
+    for turn in range(HALVINGS):
+        if crowded.isEmpty():
+            break
+        parts = _stored(crowded.mapInPandas(_halved(length), PART))
+        kinds = _stored(parts.groupBy("group", "part").agg(F.count("*").alias("n"), F.min(F.struct("anchor", "digest", "base")).alias("one")))
+        sizes = kinds.groupBy("group").agg(F.ceil(F.count("*") / SHARD_PIECES).cast("int").alias("shards"))
+        windows = F.octet_length("bytes") - length + 1
+        twice = parts.join(kinds.where("n > 1").select("group", "part"), ["group", "part"])
+        whole.append(twice.select("anchor", "digest", F.col("base").alias("lower"), (F.col("base") + windows).alias("upper")))
+        firsts = parts.join(kinds.select("group", "part", "one.*"), ["group", "part", "anchor", "digest", "base"]).join(sizes, "group")
+        last = turn == HALVINGS - 1
+        shard = F.xxhash64("group", F.pmod("part", "shards"))
+        searched.append(firsts.where(F.lit(last) | (F.col("shards") == 1)).select(shard.alias("shard"), "shards", "anchor", "digest", "base", "bytes"))
+        crowded = firsts.where("shards > 1")
+    return searched, whole
+
+
 def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(row, starts, stops): the byte ranges of ``texts`` (row, text) that are
     covered by strings of ``length`` bytes found at another place too."""
@@ -276,24 +332,27 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     cut = _stored(cut.join(shared, "anchor"))
     kinds = _stored(cut.groupBy("anchor", "digest", "varied", "windows").agg(F.count("*").alias("n"), F.min(F.struct("row", "start")).alias("one")))
     varied = kinds.where("varied")
-    shards = varied.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_PIECES).cast("int").alias("shards"))
+    crowds = varied.groupBy("anchor").agg((F.count("*") > SHARD_PIECES).alias("crowded"))
     wanted = (
-        varied.join(shards, "anchor").groupBy("one.row")
-        .agg(F.collect_list(F.struct("anchor", "digest", "one.start", "windows", "shards")).alias("wanted"))
+        varied.join(crowds, "anchor").groupBy("one.row")
+        .agg(F.collect_list(F.struct("anchor", "digest", "one.start", "windows", "crowded")).alias("wanted"))
     )
     pack, taken = F.pandas_udf(_packed_texts, "binary"), F.pandas_udf(_slices(length), "array<binary>")
-    varied_pieces = (
+    varied_pieces = _stored(
         texts.select("row", pack("text").alias("packed")).join(wanted, "row")
         .select("wanted", taken("packed", F.col("wanted.start"), F.col("wanted.windows")).alias("bytes"))
         .select(F.explode(F.arrays_zip("wanted", "bytes")).alias("p"))
-        .select(F.xxhash64("p.wanted.anchor", F.pmod("p.wanted.digest", "p.wanted.shards")).alias("shard"), "p.wanted.shards", "p.wanted.anchor", "p.wanted.digest", "p.bytes")
+        .select("p.wanted.crowded", "p.wanted.anchor", "p.wanted.digest", "p.bytes")
     )
+    searched, whole = _parts_of_crowded_anchors(varied_pieces.where("crowded").drop("crowded"), length)
+    others = varied_pieces.where("NOT crowded").select(F.xxhash64("anchor").alias("shard"), F.lit(1).alias("shards"), "anchor", "digest", F.lit(0).alias("base"), "bytes")
+    to_search = reduce(DataFrame.union, searched, others)
     found = reliable_checkpoint(
-        varied_pieces.repartition("shard").sortWithinPartitions("shard")
+        to_search.repartition("shard").sortWithinPartitions("shard")
         .mapInPandas(_repeats_in_shards(length), "lower int, upper int, window long, anchor long, digest long")
     )
     across = found.where("window IS NOT NULL").repartition("window").sortWithinPartitions("window").mapInPandas(_found_twice, found.schema)
-    partly = found.where("window IS NULL").union(across).select("anchor", "digest", "lower", "upper")
+    partly = reduce(DataFrame.union, whole, found.where("window IS NULL").union(across).select("anchor", "digest", "lower", "upper"))
     wholly = kinds.where("n > 1").select("anchor", "digest", F.lit(0).alias("lower"), F.col("windows").alias("upper"))
     ranges = wholly.union(partly.join(kinds.where("n = 1").select("anchor", "digest"), ["anchor", "digest"]))
     return (

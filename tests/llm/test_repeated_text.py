@@ -45,14 +45,17 @@ def test_suffix_array_and_common_prefixes_match_sorting(letters):
         assert common_prefixes(data, np.array(order)).tolist() == shared
 
 
-@pytest.mark.parametrize("shard_pieces", [2048, 4])
-def test_repeats_match_brute_force(spark, monkeypatch, shard_pieces):
-    """A small shard size deals one passage over many shards."""
+@pytest.mark.parametrize("shard_pieces, halvings", [(2048, 4), (4, 4), (2, 1)])
+def test_repeats_match_brute_force(spark, monkeypatch, shard_pieces, halvings):
+    """A small shard size cuts the pieces of one passage up, and after a single
+    halving deals it over many shards."""
     monkeypatch.setattr(repeated_text, "SHARD_PIECES", shard_pieces)
+    monkeypatch.setattr(repeated_text, "HALVINGS", halvings)
     r = random.Random(5)
     passage = prose(r, 60)
     texts = [None, "", "a" * 900, "b" * 199, "c" * 200, "ab" * 300, passage, passage, passage[:150], prose(r, 90)]
     texts += [prose(r, 12) + passage + prose(r, 12) for _ in range(25)] + [prose(r, 9) + passage[40:260]]
+    texts += [prose(r, 20) + passage[:120] + prose(r, 20) for _ in range(12)]  # a line shorter than a window
     rows = [(i, t, 7, "other") for i, t in enumerate(texts)]
     result = remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, result)) == expected(texts, 200)
