@@ -45,7 +45,7 @@ LENGTH = 200
 ANCHOR_BYTES = 32
 READ_BYTES = 1 << 20
 SHARD_PIECES = 2048
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 HALVINGS = 4
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 PLACE_BITS = 21
