@@ -9,7 +9,6 @@ a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ from fieldseal.llm.texts import byte_blocks, corpus_table, id_hash_remainder
 UNITS = 8
 STRETCH = 48
 READ_BYTES = 1 << 18
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -188,7 +186,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def likeliest(texts: pd.Series) -> pd.DataFrame:
         model = shared.value
-        readable = np.array([bool(t) and bool(LETTER.search(t)) for t in texts], bool) & bool(model.languages)
+        readable = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool) & bool(model.languages)
         names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         if readable.any():
             found = model.probabilities(texts[readable])

@@ -61,3 +61,10 @@ def test_held_out_accuracy(spark, data_root):
     good = scored["quality"] == 1
     area = (ranks[good].sum() - good.sum() * (good.sum() + 1) / 2) / (good.sum() * (~good).sum())
     assert area > 0.9
+
+
+def test_texts_without_a_letter_have_no_language(spark):
+    """Fractions and superscripts are numbers, not letters."""
+    model = language_id.train([b"one and two", b"eins und zwei"], ["en", "de"])
+    rows = spark.createDataFrame([(t,) for t in ("\u00bd \u00b2 12_", "", None, "\u00e9")], "text string")
+    assert [r.language.name == "und" for r in language_id.identify_languages(rows, model).collect()] == [True, True, True, False]
