@@ -19,6 +19,7 @@ from fieldseal.plans.common import PROTECTED, STATUS_NAMES, sealed_and_keys, tab
 from fieldseal.session import fresh_path, reliable_checkpoint
 from fieldseal.streaming.streams import (
     file_stream,
+    first_delivery_stream,
     land_files,
     seal_stream,
     seal_stream_key_per_batch,
@@ -32,11 +33,14 @@ def wave_of(df: DataFrame) -> F.Column:
     return F.pmod(F.xxhash64(F.col("record_id")), F.lit(2))
 
 
-def run_in_two_waves(spark: SparkSession, source: DataFrame, root: str, start) -> None:
+def run_in_two_waves(spark: SparkSession, source: DataFrame, root: str, start, split_copies: bool = False) -> None:
     """Land ``source`` in two waves under ``root/landing`` and run the stream
     made by ``start(stream)`` after each, restarting from its checkpoint.  What
-    landed or streamed in an earlier call on the same ``root`` is not repeated."""
+    landed or streamed in an earlier call on the same ``root`` is not repeated.
+    With ``split_copies`` rows land in turn, so copies may come in either wave."""
     staged = source.withColumn("__wave", wave_of(source))
+    if split_copies:
+        staged = reliable_checkpoint(source.withColumn("__wave", F.monotonically_increasing_id() % 2))
     for wave in (0, 1):
         land_files(staged.filter(F.col("__wave") == wave).drop("__wave"), f"{root}/landing/wave-{wave}")
         query = start(file_stream(spark, f"{root}/landing/*", source.schema))
@@ -80,6 +84,16 @@ def stream_seal_records(spark: SparkSession, tables_dir: str, key_id: str = "mk-
     )
 
 
+def stream_redelivery_dedup(spark: SparkSession, tables_dir: str, root: str | None = None, remember: str = "1 hour") -> DataFrame:
+    """Clear records as they stream in, each delivered once, before sealing makes
+    copies impossible to recognise."""
+    clear = table(spark, tables_dir, "cardholder_records")
+    root = root or fresh_path(spark, "stream_dedup")
+    start = lambda s: first_delivery_stream(s, "record_id", f"{root}/sink", f"{root}/checkpoint", remember)
+    run_in_two_waves(spark, clear, root, start, split_copies=True)
+    return spark.read.schema(clear.schema).parquet(f"{root}/sink").select(*clear.columns)
+
+
 def stream_seal_key_per_batch(
     spark: SparkSession, tables_dir: str, key_id: str = "mk-pci-2024", root: str | None = None
 ) -> DataFrame:

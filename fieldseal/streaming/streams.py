@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldseal.operators.envelope import seal, unseal
@@ -106,6 +107,31 @@ def seal_stream_key_per_batch(
     )
 
 
+def first_delivery_stream(stream: DataFrame, id_column: str, sink: str, checkpoint: str, remember: str = "1 hour") -> StreamingQuery:
+    """Append to ``sink`` the first delivery of every record and drop later ones.
+
+    Records are timed by their arrival, so none is ever too late.  The stream's
+    state holds the ids that arrived within ``remember``, and catches most
+    copies; it expires.  A copy that comes later is found by its id in the sink.
+    """
+    spark = stream.sparkSession
+    schema = T.StructType([*stream.schema.fields, T.StructField("batch_id", T.LongType())])
+    spark.createDataFrame([], stream.schema).write.mode("ignore").parquet(sink)
+
+    def unknown(batch: DataFrame, batch_id: int) -> DataFrame:
+        earlier = spark.read.schema(schema).parquet(sink).filter(F.col("batch_id") != batch_id)
+        return batch.join(earlier.select(id_column), id_column, "left_anti").select(*stream.columns)
+
+    timed = stream.withColumn("__arrived", F.current_timestamp()).withWatermark("__arrived", remember)
+    return (
+        timed.dropDuplicatesWithinWatermark([id_column]).drop("__arrived")
+        .writeStream.foreachBatch(_batch_writer(sink, unknown))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def try_decrypt_stream(
     stream: DataFrame,
     columns: Sequence[str],
