@@ -21,6 +21,7 @@ from fieldseal.streaming.streams import (
     file_stream,
     first_delivery_stream,
     land_files,
+    receipt_stream,
     seal_stream,
     seal_stream_key_per_batch,
     status_by_hour_stream,
@@ -94,6 +95,33 @@ def stream_redelivery_dedup(spark: SparkSession, tables_dir: str, root: str | No
     return spark.read.schema(clear.schema).parquet(f"{root}/sink").select(*clear.columns)
 
 
+def overdue_records(sink: DataFrame, hours: int) -> DataFrame:
+    """Records of a receipt stream's ``sink`` whose earliest receipt came more than
+    ``hours`` after they were loaded ('late') or has not come yet ('missing')."""
+    facts = ("source_path", "ingested_at", "sealed_at")
+    latest = sink.groupBy("record_id").agg(F.max_by(F.struct(*facts), "batch_id").alias("r")).select("record_id", "r.*")
+    due = F.col("ingested_at") + F.make_dt_interval(hours=F.lit(hours))
+    overdue = latest.filter(F.col("ingested_at").isNotNull() & (F.col("sealed_at").isNull() | (F.col("sealed_at") > due)))
+    status = F.when(F.col("sealed_at").isNull(), "missing").otherwise("late")
+    return overdue.select("record_id", "source_path", "ingested_at", status.alias("status"), "sealed_at")
+
+
+def stream_seal_reconcile(spark: SparkSession, tables_dir: str, hours: int = 24, root: str | None = None) -> DataFrame:
+    """Watch clear records and sealing receipts as two streams and report every
+    record that was sealed late or not at all.  Half of the records land before
+    their receipts and half after them, with a restart in between."""
+    root = root or fresh_path(spark, "stream_reconcile")
+    sides = {name: table(spark, tables_dir, name) for name in ("cardholder_records", "seal_receipts")}
+    for wave in (0, 1):
+        for turn, (name, rows) in enumerate(sides.items()):
+            land_files(rows.filter(wave_of(rows) == (wave + turn) % 2), f"{root}/landing/{name}/wave-{wave}")
+        query = receipt_stream(*[file_stream(spark, f"{root}/landing/{name}/*", rows.schema) for name, rows in sides.items()], f"{root}/sink", f"{root}/checkpoint")
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    return overdue_records(spark.read.parquet(f"{root}/sink"), hours)
+
+
 def stream_seal_key_per_batch(
     spark: SparkSession, tables_dir: str, key_id: str = "mk-pci-2024", root: str | None = None
 ) -> DataFrame:

@@ -132,6 +132,26 @@ def first_delivery_stream(stream: DataFrame, id_column: str, sink: str, checkpoi
     )
 
 
+def receipt_stream(records: DataFrame, receipts: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Bring records (record_id, source_path, ingested_at) and their sealing
+    receipts (record_id, sealed_at) together, whichever arrives first.
+
+    ``sink`` gets a row for each record that a micro-batch changed, with its
+    earliest receipt so far; the row with the highest batch_id holds.  A receipt
+    may come at any time, so the state keeps four values for every record.
+    """
+    sides = records.select("record_id", "source_path", "ingested_at").withColumn("sealed_at", F.lit(None).cast("timestamp_ntz"))
+    events = sides.unionByName(receipts.select("record_id", "sealed_at"), allowMissingColumns=True)
+    known = events.groupBy("record_id").agg(*[F.min(c).alias(c) for c in ("source_path", "ingested_at", "sealed_at")])
+    return (
+        known.writeStream.outputMode("update")
+        .foreachBatch(_batch_writer(sink, lambda batch, _: batch))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def try_decrypt_stream(
     stream: DataFrame,
     columns: Sequence[str],
