@@ -1,13 +1,19 @@
 """Find benchmark items inside training documents, lightly edited ones too.
 
 Texts become lower-cased words of letters and digits, and these become
-overlapping five-word shingles.  Wherever a document shares a shingle with the
-benchmark, a window of the item's length is laid so that the shingle falls into
-the same place as in the item.  Windows and items get a 64-bit SimHash.  Cut
-into one block more than the search radius, two fingerprints within the radius
-must agree on a block, so an equality join on blocks finds every such pair.
-The pairs are then verified by the exact weighted similarity of their shingles:
-the sum of the smaller counts over the sum of the larger ones.
+overlapping five-word shingles.  A window that is similar enough to an item
+lacks only a few of its shingles, so it holds at least one of any choice of one
+more than these few.  The choice falls on the item's rarest shingles: sharing
+one of them makes a document and an item a pair to look at, and wording that
+many items have in common makes none.
+
+For such a pair, windows of the item's length are laid so that a shared
+shingle falls into the same place as in the item.  Windows and items get a
+64-bit SimHash.  Cut into one block more than the search radius, two
+fingerprints within the radius must agree on a block, so an equality join on
+item and block finds every such window.  These are then verified by the exact
+weighted similarity of their shingles: the sum of the smaller counts over the
+sum of the larger ones.
 
 Shingles of a window at a similarity of 0.8 give fingerprints about ten bits
 apart, rarely more than twenty, hence the radius.
@@ -15,7 +21,7 @@ apart, rarely more than twenty, hence the radius.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldseal.llm.texts import corpus_table, let, positions, row_key
@@ -24,7 +30,7 @@ from fieldseal.session import reliable_checkpoint
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 RADIUS = 20
-BROADCAST_SHINGLES = 2_000_000  # 16 bytes each
+BROADCAST_ROWS = 2_000_000  # of two or three numbers each
 
 
 def shingle_hashes(text: Column) -> Column:
@@ -59,54 +65,75 @@ def _blocks(fingerprint: Column, radius: int) -> Column:
     ])
 
 
-def _windows(shingles: DataFrame, items: DataFrame) -> DataFrame:
-    """(row, id, start, hashes) of the item-sized windows around shared shingles.
+def _small(table: DataFrame) -> DataFrame:
+    """``table``, stored, and marked for broadcast while it has few rows."""
+    table = reliable_checkpoint(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
-    The benchmark's distinct shingles are counted and broadcast while few; in
-    any case only rows that share a shingle go on.
+
+def _rarest_shingles(items: DataFrame, min_similarity: float) -> DataFrame:
+    """(item, h): so many of an item's shingles, those in the fewest items
+    first, that no window at ``min_similarity`` or more lacks them all."""
+    each = items.select("item", F.size("hashes").alias("n"), F.explode("hashes").alias("h"))
+    uses = each.groupBy("h").agg(F.countDistinct("item").alias("uses"))
+    turn = F.row_number().over(Window.partitionBy("item").orderBy("uses", "h"))
+    needed = F.ceil(min_similarity * F.col("n") - 1e-9)
+    return each.join(uses, "h").withColumn("turn", turn).where(F.col("turn") <= F.col("n") - needed + 1).select("item", "h").distinct()
+
+
+def _windows(documents: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
+    """(row, id, item, start, hashes) of the item-sized windows around shared
+    shingles, for documents (row, id, text) that share a rare one.
+
+    All documents are read for their shingles, but only the keys of the pairs
+    found and the texts of their documents are shuffled.
     """
-    places = items.select(F.posexplode("hashes").alias("at", "h"), F.size("hashes").alias("n")).distinct()
-    places = reliable_checkpoint(places)
-    few = places.count() <= BROADCAST_SHINGLES
-    hits = shingles.select("row", F.posexplode("hashes").alias("pos", "h")).join(F.broadcast(places) if few else places, "h")
-    spans = hits.select("row", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), (F.col("pos") - F.col("at") + F.col("n")).alias("stop")).distinct()
-    per_document = reliable_checkpoint(spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    found = shingles.join(per_document, "row")
-    cut = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.slice("hashes", s["start"] + 1, s["stop"] - s["start"]).alias("hashes")))
-    return found.select("row", "id", F.explode(cut).alias("w")).select("row", "id", "w.start", "w.hashes").distinct()
+    shingles = documents.select("row", F.explode(F.array_distinct(shingle_hashes(F.col("text")))).alias("h"))
+    pairs = reliable_checkpoint(shingles.join(_small(_rarest_shingles(items, min_similarity)), "h").select("row", "item").distinct())
+    held = documents.join(_small(pairs.select("row").distinct()), "row", "left_semi")
+    held = reliable_checkpoint(held.select("row", "id", shingle_hashes(F.col("text")).alias("hashes")).dropDuplicates(["row"]))
+
+    places = items.select("item", F.size("hashes").alias("n"), F.posexplode("hashes").alias("at", "h"))
+    hits = held.select("row", F.posexplode("hashes").alias("pos", "h")).join(pairs.join(places, "item"), ["row", "h"])
+    spans = hits.select("row", "item", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), (F.col("pos") - F.col("at") + F.col("n")).alias("stop")).distinct()
+    per_document = spans.groupBy("row").agg(F.collect_list(F.struct("item", "start", "stop")).alias("spans"))
+    cut = F.transform("spans", lambda s: F.struct(s["item"].alias("item"), s["start"].alias("start"), F.slice("hashes", s["start"] + 1, s["stop"] - s["start"]).alias("hashes")))
+    return held.join(per_document, "row").select("row", "id", F.explode(cut).alias("w")).select("row", "id", "w.*")
 
 
 def matching_windows(documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS) -> DataFrame:
     """(row, id, start, item_id, similarity) of the windows that resemble an
     item; ``row`` is the ``row_key`` of the document, so that rows without an
     id, or with the same one, are told apart."""
-    shingles = documents.select(row_key(documents).alias("row"), F.col("doc_id").alias("id"), shingle_hashes(F.col("text")).alias("hashes"))
-    items = benchmark.select("item_id", shingle_hashes(F.col("text")).alias("hashes")).where(F.size("hashes") > 0)
-    items = reliable_checkpoint(items.distinct().withColumn("item_print", simhash(F.col("hashes"))))
-    windows = reliable_checkpoint(_windows(shingles, items).withColumn("print", simhash(F.col("hashes"))).withColumn("window", F.xxhash64("hashes")))
+    texts = documents.select(row_key(documents).alias("row"), F.col("doc_id").alias("id"), "text")
+    items = benchmark.select("item_id", shingle_hashes(F.col("text")).alias("hashes")).where(F.size("hashes") > 0).distinct()
+    items = reliable_checkpoint(items.withColumn("item", F.xxhash64("item_id", "hashes")).withColumn("item_print", simhash(F.col("hashes"))))
+    windows = _windows(texts, items, min_similarity).withColumn("print", simhash(F.col("hashes"))).withColumn("window", F.xxhash64("hashes"))
+    windows = reliable_checkpoint(windows)
 
-    keys = ["block", "bits"]
-    distinct = windows.select("window", "print").distinct()
+    distinct = windows.select("window", "item", "print").distinct()
     near = (
-        distinct.select("window", "print", F.inline(_blocks(F.col("print"), radius)))
-        .join(items.select("item_id", "item_print", F.inline(_blocks(F.col("item_print"), radius))), keys)
+        distinct.select("window", "item", "print", F.inline(_blocks(F.col("print"), radius)))
+        .join(items.select("item", "item_print", F.inline(_blocks(F.col("item_print"), radius))), ["item", "block", "bits"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-        .select("window", "item_id")
+        .select("window", "item")
         .distinct()
     )
-    texts = windows.select("window", "hashes").dropDuplicates(["window"])
+    near = reliable_checkpoint(near)
+    contents = windows.select("window", "hashes").dropDuplicates(["window"])
     counted = (
-        near.join(texts, "window").select("window", "item_id", F.explode("hashes").alias("h"), F.lit(1).alias("ours"), F.lit(0).alias("theirs"))
-        .union(near.join(items.select("item_id", "hashes"), "item_id").select("window", "item_id", F.explode("hashes"), F.lit(0), F.lit(1)))
-        .groupBy("window", "item_id", "h")
+        near.join(contents, "window").select("window", "item", F.explode("hashes").alias("h"), F.lit(1).alias("ours"), F.lit(0).alias("theirs"))
+        .union(near.join(items.select("item", "hashes"), "item").select("window", "item", F.explode("hashes"), F.lit(0), F.lit(1)))
+        .groupBy("window", "item", "h")
         .agg(F.sum("ours").alias("ours"), F.sum("theirs").alias("theirs"))
     )
     similar = (
-        counted.groupBy("window", "item_id")
+        counted.groupBy("window", "item")
         .agg((F.sum(F.least("ours", "theirs")) / F.sum(F.greatest("ours", "theirs"))).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
+        .join(items.select("item", "item_id"), "item")
     )
-    return windows.join(similar, "window").select("row", "id", "start", "item_id", "similarity")
+    return windows.join(similar, ["window", "item"]).select("row", "id", "start", "item_id", "similarity")
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS) -> DataFrame:

@@ -37,6 +37,24 @@ def test_items_are_found_within_longer_texts(spark):
     assert {(0, 0), (1, 1), (3, 3)} <= expected
 
 
+def test_many_items_with_common_wording(spark):
+    """10,000 items begin alike; 60 passages, some with one word changed, lie in other texts."""
+    r = random.Random(4)
+    opening = "which of the following statements about the text above is true"
+    items = [f"{opening} " + " ".join(f"w{r.randrange(3000)}" for _ in range(60)) for _ in range(10_000)]
+    planted, texts = {}, [f"{opening} and nothing else" for _ in range(300)]
+    for number in range(60):
+        item = r.randrange(len(items))
+        passage = items[item].split()
+        if number % 2:
+            passage[r.randrange(len(passage))] = "changed"
+        planted[len(texts)] = item
+        texts.append(" ".join(["before"] * 7 + passage + [f"after{i}" for i in range(30)]))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = find_benchmark_items(documents, spark.createDataFrame(list(enumerate(items)), "item_id int, text string"))
+    assert {r.doc_id: r.item_id for r in found.collect()} == planted
+
+
 def test_only_rows_that_hold_an_item_are_dropped(spark, tmp_path):
     item = " ".join(f"w{i}" for i in range(40))
     spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
