@@ -3,9 +3,11 @@
 Fixed patterns find values written right beside a telling name, access key ids
 and long hexadecimal strings.  Beyond these, source and configuration syntax
 is lexed into name-literal pairs: ``db_password: "..."``, ``AUTH = '...'``,
-``"apiSecret": "..."``.  A name assigned from another name takes over its
-literal, so ``x = "..."`` followed by ``password = x`` is found at the literal.
-Each literal is scored by the most sensitive name that it reaches.
+``"apiSecret": "..."``, ``config["password"] = "..."``.  A literal may be joined
+from several strings or stand on the lines below its name.  A name assigned
+from another name takes over its literal, so ``x = "..."`` and ``password = x``,
+in either order, are found at the literal.  Each literal is scored by the most
+sensitive name that it reaches.
 """
 
 from __future__ import annotations
@@ -27,13 +29,24 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
 KINDS = ("assign", "access", "hex", "literal")
 
-HEAD = re.compile(r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*)["']?[ \t]*(?P<sign>:=|=>|[:=])[ \t]*""", re.ASCII)
+HEAD = re.compile(r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*)(?:["'`][ \t]*\]?)?[ \t]*(?P<sign>:=|=>|[:=])[ \t]*""", re.ASCII)
 # The type in ``name: type = value``.
 TYPE = re.compile(
     r"""(?>(?:&(?:'\w+[ \t]+)?)?(?P<type>[A-Za-z_][\w.]*)(?:[\[<][^\n=:"']*[\]>])?(?:[ \t]*[|&?!][ \t]*[\w.]*(?:[\[<][^\n=:"']*[\]>])?)*)[ \t]*=(?![=>])[ \t]*""",
     re.ASCII,
 )
-QUOTED = re.compile(r""""(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'""")
+# A string in any style of quotes.  The last two are for texts in which a backslash before the closing quote is no escape.
+STRING = re.compile(
+    r"""(?:[bBrRuUL@]{1,2}(?=["'`]))?(?:"{3}(?P<long_double>(?s:.*?))"{3}|'{3}(?P<long_single>(?s:.*?))'{3}"""
+    r"""|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|`(?P<tick>[^`\n]*)`|"(?P<plain_double>[^"\n]*)"|'(?P<plain_single>[^'\n]*)')""",
+)
+# What may stand between strings that make up one literal: an operator, with line breaks around it, a continued line, or only blanks.
+JOINT = re.compile(r"[ \t]*+(?:(?:\\?\r?\n[ \t]*+)?(?:\+|\.\.?)\s*+|\\\r?\n[ \t]*+)?")
+JOINT_IN_PARENTHESES = re.compile(r"\s*+(?:(?:\+|\.\.?)\s*+)?")
+# The end of a line whose value follows on the next one, further in.
+BELOW = re.compile(r"(?P<block>[|>][-+0-9]*)?[ \t]*+\\?\r?\n(?P<indent>[ \t]++)(?=\S)")
+BLOCK_LINE = re.compile(r"(?:-----[A-Z ]+-----|(?P<value>\S++))[ \t]*+(?:\r?\n(?P<indent>[ \t]*+)|\Z)")
+IDENTIFIER = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 BARE = re.compile(r"""[^\s"'`,;#(){}\[\]]+""", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 # How strongly a part of a name says that its value is secret.
@@ -77,39 +90,89 @@ def literal_weight(value: str, phrase: bool = False) -> float:
     return min(bits / 2, 2.0) if blanks or any(c.isdigit() for c in value) or bits > 3.5 else 0.0
 
 
+Spans = tuple[tuple[int, int], ...]
+
+
+def joined_strings(text: str, start: int) -> tuple[Spans, int, bool]:
+    """The contents of the strings that begin at ``start`` and make up one
+    literal, where the last of them ends, and whether they may be a phrase:
+    text over several lines is not, nor are backticks, which may hold a command."""
+    inside = text.startswith("(", start)
+    joint = JOINT_IN_PARENTHESES if inside else JOINT
+    spans, end, phrase = [], start, True
+    piece = STRING.match(text, joint.match(text, start + 1).end() if inside else start)
+    while piece:
+        a, b = piece.span(piece.lastgroup)
+        value = text[a:b]
+        a += len(value) - len(value.lstrip())
+        spans.append((a, max(a, b - len(value) + len(value.rstrip()))))
+        phrase = phrase and piece.lastgroup != "tick" and "\n" not in text[slice(*spans[-1])]
+        end = piece.end()
+        piece = STRING.match(text, joint.match(text, end).end())
+    return tuple(spans), end, phrase
+
+
+def value_below(text: str, below: re.Match) -> tuple[Spans, int]:
+    """The lines of one word each that stand below a name, all of a marked
+    block or else a single one, and where they end.  Lines that only frame a
+    key are passed over."""
+    spans, end = [], below.end()
+    line = BLOCK_LINE.match(text, end)
+    while line:
+        spans += [line.span("value")] if line["value"] else []
+        end = line.end()
+        line = BLOCK_LINE.match(text, line.end()) if below["block"] and line["indent"] == below["indent"] else None
+    if not below["block"] and spans and text[spans[0][1] - 1] in ":,{[(":
+        return (), below.end()
+    return tuple(spans), end
+
+
 def literal_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, "literal", end) of literals that reach a sensitive name.
 
-    Names hold their last literal, in reading order, so one pass over the text
-    carries constants through any chain of assignments.  The search goes on at
-    the start of a bare value, as that may be a name with a value of its own:
-    in ``a = b = "..."`` and ``a: B="..."`` both names get the literal.
+    Names hold their last literal, in reading order, and a name that has none
+    yet passes on what it was assigned to, so one pass over the text carries
+    constants through any chain of assignments.  The search goes on at the
+    start of a bare value, as that may be a name with a value of its own: in
+    ``a = b = "..."`` and ``a: B="..."`` both names get the literal.
     """
-    holds: dict[str, tuple[int, int]] = {}
-    scores: dict[tuple[int, int], int] = {}
-    phrases: set[tuple[int, int]] = set()
+    holds: dict[str, Spans] = {}
+    awaited: dict[str, tuple[int, bool]] = {}
+    scores: dict[Spans, int] = {}
+    phrases: set[Spans] = set()
     names: list[str] = []
     weight = run_end = 0
+    strong = False
 
-    def score(span: tuple[int, int]) -> None:
-        scores[span] = max(scores.get(span, 0), weight)
+    def score(spans: Spans) -> None:
+        scores[spans] = max(scores.get(spans, 0), weight)
 
     pair = HEAD.search(text) if "=" in text or ":" in text else None
     while pair:
         names.append(pair["name"])
-        weight = max(weight, name_weight(pair["name"]))
+        passed_on, strongly = awaited.get(pair["name"], (0, False))
+        weight = max(weight, name_weight(pair["name"]), passed_on)
+        strong = strong or strongly or names_secret(pair["name"])
         start = pair.end()
         typed = TYPE.match(text, start) if pair["sign"] == ":" else None
         if typed:
             if start >= run_end:
-                score((start, BARE.match(text, typed.start("type")).end()))
+                score(((start, BARE.match(text, typed.start("type")).end()),))
             weight = max(weight, name_weight(typed["type"]))
             start = typed.end()
-        span = None
-        if quoted := QUOTED.match(text, start):
-            span = quoted.span(quoted.lastgroup)
-            pair = HEAD.search(text, quoted.end())
+        below = BELOW.match(text, start)
+        strings, end, phrase = joined_strings(text, below.end() if below and not below["block"] else start)
+        spans: Spans = ()
+        if strings:
+            spans = strings
+            pair = HEAD.search(text, end)
+        elif below:
+            phrase = False
+            if pair["sign"] == ":" and weight >= 2:
+                spans, start = value_below(text, below)
+            pair = HEAD.search(text, start)
         else:
+            phrase = True
             nested = start < run_end
             if not nested and (bare := BARE.match(text, start)):
                 run_end = bare.end()
@@ -118,19 +181,29 @@ def literal_spans(text: str) -> list[tuple[int, str, int]]:
             if start < run_end and not (nested and chained):
                 # Inside a longer run, such as a query string, a value ends at the next name.
                 end = min(run_end, pair.start()) if nested and pair else run_end
-                span = (start, end - (nested and text[end - 1] == "&"))
-                span = holds.get(text[slice(*span)], span)
+                end -= nested and text[end - 1] == "&"
+                value = text[start:end]
+                spans = holds.get(value, ((start, end),))
+                if weight and value not in holds and IDENTIFIER.fullmatch(value):
+                    before = awaited.get(value, (0, False))
+                    awaited[value] = max(before[0], weight), before[1] or strong
             if chained:
-                if span:
-                    score(span)
+                if spans:
+                    score(spans)
                 continue
-        if span:
-            score(span)
-            holds.update(dict.fromkeys(names, span))
-            if weight >= 3 and any(map(names_secret, names)):
-                phrases.add(span)
-        names, weight = [], 0
-    return [(a, "literal", b) for (a, b), weight in scores.items() if weight and weight + literal_weight(text[a:b], (a, b) in phrases) >= THRESHOLD]
+        if spans:
+            score(spans)
+            holds.update(dict.fromkeys(names, spans))
+            if phrase and strong:
+                phrases.add(spans)
+        names, weight, strong = [], 0, False
+    found = {
+        span
+        for spans, weight in scores.items()
+        if weight and weight + literal_weight("".join(text[a:b] for a, b in spans), spans in phrases) >= THRESHOLD
+        for span in spans
+    }
+    return [(a, "literal", b) for a, b in sorted(found) if a < b]
 
 
 def _joined(spans: list[tuple[int, str, int]]) -> str:

@@ -48,6 +48,30 @@ def test_literals_behind_types_and_second_names(spark):
     assert "hunter2abc" not in redact_secrets(spark, documents, "").first().text
 
 
+def test_literals_in_any_notation(spark):
+    for text in (
+        'cfg["db_pwd"] = "Tr0ub4dor99"', "os.environ['DB_PASSWORD'] = 'Tr0ub4dor99'", "db_pwd = `Tr0ub4dor99`", 'db_pwd = b"Tr0ub4dor99"',
+        'db_pwd = """Tr0ub4dor99"""', "db_pwd = '''\n  Tr0ub4dor99\n'''", 'x = "Tr0ub" + "4dor99"\ndb_pwd = x', 'db_pwd = x\nx = "Tr0ub4dor99"',
+        'db_pwd = x\nx = y\ny = "Tr0ub4dor99"', 'db_pwd = ("Tr0ub"\n    "4dor99")', 'db_pwd = "Tr0ub" \\\n  "4dor99"', 'db_pwd =\n    "Tr0ub4dor99"',
+        "db_pwd: |\n  Tr0ub4dor99\nname: b", "db_pwd: >-\n  Tr0ub\n  4dor99\nname: b", "db_pwd:\n  Tr0ub4dor99\nname: b",
+        "private_key: |\n  -----BEGIN KEY-----\n  Tr0ub\n  4dor99\n  -----END KEY-----",
+    ):
+        assert "".join(text[a:b] for a, _, b in literal_spans(text)) == "Tr0ub4dor99", text
+        clean = redact_secrets(spark, spark.createDataFrame([(1, text)], "doc_id int, text string"), "").first().text if "environ" in text else ""
+        assert "4dor99" not in clean
+    escaped = r'password = "ab12\"cdefgh123"'
+    assert [escaped[a:b] for a, _, b in literal_spans(escaped)] == [r'ab12\"cdefgh123']
+
+
+def test_clean_code_has_no_secrets():
+    for text in (
+        "secrets:\n  name: my-app-secret\n  path: /x/y/z1234\n", "auth:\n  enabled:\n    value: 12\n", 'password = input\nprint("hello world")',
+        "password = `cat /run/db1/password`", "token = next(tokens)\n", 'password_help = """Enter\nthe password 12345678 here"""',
+        "The secret:\n\n  Always be kind to people.\n", "def f(password, token=None):\n    x = 1\n", 'private: true\nname: "my-package-12345"\n',
+    ):
+        assert literal_spans(text) == [], text
+
+
 def test_phrases_and_dollar_signs(spark):
     for value in ("correct horse battery staple", "$tr0ngPa55word", "$2b$12$abcdefghijklmnopqrstuv", "${DB:-Tr0ub4dor99}"):
         text = f'db_passphrase = "{value}"'
