@@ -8,9 +8,9 @@ Finding the links: a radius of r bits leaves at least two of r + 2 blocks of
 the fingerprint untouched, so any two fingerprints to be linked agree on some
 pair of blocks.  Distinct fingerprints are dealt out by each pair of blocks
 and compared inside these buckets only.  Comparison is bit-sliced: 64
-fingerprints share one machine word per bit position, and a carry-save counter
-adds up the differing bits of all of them at once until every count is beyond
-the radius.
+fingerprints share one machine word per bit position, a carry-save counter adds
+up the differing bits of all of them at once, and such a block of 64 is given
+up as soon as every count in it is beyond the radius.
 """
 
 from __future__ import annotations
@@ -71,30 +71,41 @@ def close_pairs(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray
     """Index pairs (i, j) of ``values`` (unsigned 64-bit) that differ in at
     most ``radius`` bits, i == j included.
 
-    ``planes[b]`` holds bit b of all values side by side.  For each value the
-    plane, flipped where its own bit is set, marks who differs at b; the marks
-    are added into binary counters, one bit of the count per row of
-    ``counter``, and ``far`` keeps who has passed the radius.
+    ``planes[b]`` holds bit b of all values side by side, 64 to a block.  For
+    each value and block the plane, flipped where the value's own bit is set,
+    marks who differs at b; the marks are added into binary counters, and
+    ``far`` keeps who has passed the radius.  Padding and the value itself count
+    as far, so that blocks without a close value can be given up early.
     """
     n = len(values)
-    padded = np.zeros(-(-n // 64) * 64, np.uint64)
+    blocks = -(-n // 64)
+    padded = np.zeros(blocks * 64, np.uint64)
     padded[:n] = values
     bits = np.unpackbits(padded.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
     planes = np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view(np.uint64)
     flips = (-bits[:n].T.astype(np.int64)).view(np.uint64)
+
+    full, own = np.uint64(2**64 - 1), np.arange(n)
+    far = np.zeros((n, blocks), np.uint64)
+    if n % 64:
+        far[:, -1] = full << np.uint64(n % 64)
+    far[own, own // 64] |= np.uint64(1) << (own % 64).astype(np.uint64)
+    far = far.ravel()
+    value, block = np.divmod(np.arange(n * blocks), max(blocks, 1))
     width = (radius + 1).bit_length()
     start = (1 << width) - 1 - radius
-    counter = [np.full((n, planes.shape[1]), (2**64 - 1) * (start >> k & 1), np.uint64) for k in range(width)]
-    far = np.zeros((n, planes.shape[1]), np.uint64)
+    counter = [np.full(len(far), full * np.uint64(start >> k & 1)) for k in range(width)]
     for b in range(BITS):
-        carry = planes[b][None, :] ^ flips[b][:, None]
+        carry = planes[b, block] ^ flips[b, value]
         for row in counter:
             carry, row[...] = row & carry, row ^ carry
         far |= carry
-        if b % 8 == 7 and b < BITS - 1 and (far == 2**64 - 1).all():
-            break
-    near = np.unpackbits((~far).view(np.uint8), axis=1, bitorder="little")[:, :n]
-    return np.nonzero(near)
+        if b % 8 == 7:
+            open_blocks = np.flatnonzero(far != full)
+            value, block, far = value[open_blocks], block[open_blocks], far[open_blocks]
+            counter = [row[open_blocks] for row in counter]
+    where, bit = np.nonzero(np.unpackbits((~far).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+    return np.concatenate((own, value[where])), np.concatenate((own, block[where] * 64 + bit))
 
 
 def spanning_links(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,27 +149,42 @@ def _links_within_groups(radius: int):
     return links
 
 
+def _mask(positions: np.ndarray) -> int:
+    """The signed long in which exactly the bits at ``positions`` are set."""
+    mask = sum(1 << int(b) for b in positions)
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
 def fingerprint_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
     """(u, v): links that join all fingerprints within ``radius`` bits.
 
-    A bucket larger than a tile is cut into tiles, and each pair of its tiles
-    is a group of its own, so no task ever holds a whole hot bucket.
+    A bucket larger than a tile is dealt out again by radius + 1 blocks of the
+    bits that its fingerprints need not share: any two within the radius agree
+    on one of them.  What is still larger is cut into tiles, and each pair of
+    its tiles is a group of its own, so no task ever holds a whole hot bucket.
     """
     blocks = np.array_split(np.arange(BITS), radius + 2)
-    masks = [int(sum(1 << int(b) for b in np.concatenate(pair))) for pair in combinations(blocks, 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keyed = fingerprints.select(
-        "fingerprint",
-        F.explode(F.array(*[F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long"))) for k, m in enumerate(signed)])).alias("key"),
-    )
-    crowded = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("fingerprint", F.lit("tile")), F.col("tiles")).cast("int")
-    dealt = (
-        keyed.join(crowded, "key")
-        .withColumn("tile", tile)
-        .select("fingerprint", "key", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-        .select("fingerprint", F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other")).alias("bucket"))
+    pairs = [np.concatenate(pair) for pair in combinations(blocks, 2)]
+    others = [np.array_split(np.setdiff1d(np.arange(BITS), pair), radius + 1) for pair in pairs]
+    masks = F.array(*[F.lit(_mask(pair)).cast("long") for pair in pairs])
+    finer = F.array(*[F.array(*[F.lit(_mask(rest)).cast("long") for rest in parts]) for parts in others])
+
+    def counted(keyed: DataFrame) -> DataFrame:
+        return keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+
+    keyed = fingerprints.select("fingerprint", F.posexplode(masks).alias("pair", "mask")).select(
+        "fingerprint", "pair", F.xxhash64("pair", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key")
     )
+    buckets = reliable_checkpoint(counted(keyed))
+    large = buckets.where(F.col("n") > TILE_ROWS)
+    dealt = buckets.where(F.col("n") <= TILE_ROWS).select("fingerprint", F.col("key").alias("bucket"))
+    if not large.isEmpty():
+        again = large.select("fingerprint", "key", F.posexplode(F.get(finer, F.col("pair"))).alias("part", "mask"))
+        again = counted(again.select("fingerprint", F.xxhash64("key", "part", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key")))
+        tiles = F.ceil(F.col("n") / TILE_ROWS).cast("int")
+        tiled = again.withColumn("tile", F.pmod(F.xxhash64("fingerprint", F.lit("tile")), tiles).cast("int"))
+        tiled = tiled.select("fingerprint", "key", "tile", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
+        dealt = dealt.union(tiled.select("fingerprint", F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other"))))
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_links_within_groups(radius), "u long, v long").distinct()
 
 
