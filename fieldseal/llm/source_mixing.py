@@ -69,6 +69,11 @@ def _rate(size: Column, cap: int) -> Column:
     return F.when(F.col("full"), F.lit(float(cap))).otherwise(tilted)
 
 
+def _exact_sum(value: Column) -> Column:
+    """A sum of doubles that does not depend on their order."""
+    return F.sum(value.cast("decimal(38,9)")).cast("double")
+
+
 def _solve_tilts(spectrum: DataFrame, targets: DataFrame, cap: int) -> DataFrame:
     """``targets`` with the tilt of each source.
 
@@ -81,7 +86,7 @@ def _solve_tilts(spectrum: DataFrame, targets: DataFrame, cap: int) -> DataFrame
         sums = (
             spectrum.join(state, spectrum["of"].eqNullSafe(state["source"]))
             .groupBy("source", "source_size", "mean_size", "target", "full", "tilt", "low", "high")
-            .agg(F.sum(F.col("n") * F.col("size") * rate).alias("words"), F.sum(F.col("n") * F.col("size") * share * rate * (1 - rate / cap)).alias("slope"))
+            .agg(_exact_sum(F.col("n") * F.col("size") * rate).alias("words"), _exact_sum(F.col("n") * F.col("size") * share * rate * (1 - rate / cap)).alias("slope"))
         )
         gap = F.col("words") - F.col("target")
         newton = F.col("tilt") - F.try_divide(gap, F.col("slope"))
@@ -106,10 +111,10 @@ def _copies_and_turn(cap: int) -> tuple[Column, Column]:
     return whole, F.when(whole < cap, F.col("draw") / F.greatest(rate - whole, F.lit(1e-9)))
 
 
-def with_copies(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, cap: int = MAX_COPIES) -> DataFrame:
+def with_copies(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, cap: int = MAX_COPIES, column: str = "mix") -> DataFrame:
     """Every row of ``documents`` (doc_id, text, source), with one more column.
 
-    ``mix`` holds size, source_size, target and copies: the words of the text,
+    ``column`` replaces one of the same name; it holds size, source_size, target and copies: the words of the text,
     those of its source, the source's target, and how often the mix takes the
     document.  Rows with a NULL source form a source of their own, empty texts
     have size 0, and rows equal in id and text get equal copies.
@@ -155,10 +160,10 @@ def with_copies(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, cap: i
     whole, turn = _copies_and_turn(cap)
     copies = whole + F.coalesce(turn <= F.col("last_turn"), F.lit(False)).cast("int")
     return (
-        documents.select(F.struct(*[F.col(c) for c in documents.columns if c != "mix"]).alias("row"), facts.alias("facts"))
+        documents.select(F.struct(*[F.col(c) for c in documents.columns if c.lower() != column.lower()]).alias("row"), facts.alias("facts"))
         .select("row", "facts.*")
         .join(decided, F.col("row.source").eqNullSafe(decided["source"]))
-        .select("row.*", F.struct("size", "source_size", "target", copies.cast("int").alias("copies")).alias("mix"))
+        .select("row.*", F.struct("size", "source_size", "target", copies.cast("int").alias("copies")).alias(column))
     )
 
 
@@ -168,8 +173,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "source", "mix.copies")
 
 
+def _unused(name: str, documents: DataFrame) -> str:
+    """``name``, followed by as many underscores as it takes to be new to ``documents``."""
+    taken = {c.lower() for c in documents.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def write_out_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """The mixed corpus: each document as many times as the mix takes it, with
-    its ``copy`` number from 1."""
-    mixed = with_copies(documents).where("mix.copies > 0")
-    return mixed.select(*documents.columns, F.explode(F.sequence(F.lit(1), F.col("mix.copies"))).alias("copy"))
+    its number from 1 in the column ``copy``, or ``copy_`` if ``documents``
+    has a column ``copy`` of its own."""
+    mix = _unused("mix", documents)
+    mixed = with_copies(documents, column=mix).where(F.col(mix)["copies"] > 0)
+    numbers = F.sequence(F.lit(1), F.col(mix)["copies"])
+    return mixed.select(*documents.columns, F.explode(numbers).alias(_unused("copy", documents)))

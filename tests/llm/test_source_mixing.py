@@ -45,3 +45,10 @@ def test_texts_without_words_and_empty_tables(spark):
     rows = [(1, None, None, None, None), (2, "", "a", None, None)]
     assert [r.mix.size for r in with_copies(spark.createDataFrame(rows, SCHEMA)).collect()] == [0, 0]
     assert with_copies(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_columns_called_like_the_new_ones_are_kept(spark):
+    table = spark.createDataFrame([(1, "some words", "a", "mine", 7)], "doc_id int, text string, source string, copy string, Mix int")
+    written = write_out_copies(spark, table, "")
+    assert written.columns == [*table.columns, "copy_"]
+    assert [tuple(r) for r in written.collect()] == [(1, "some words", "a", "mine", 7, 1)]
