@@ -195,6 +195,18 @@ def _best(found: DataFrame, wanted: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= wanted)
 
 
+def _other_leaves(tree: Tree):
+    """Adds to each anchor the ``leaves`` it must visit besides its own.  They
+    stay one row per anchor here, as a batch with a copy of the vector for every
+    leaf would grow with the table."""
+
+    def add_leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(leaves=[[k for k in tree.meets(v, low, high) if k != home] for v, low, high, home in zip(batch["vector"], batch["low"], batch["high"], batch["home"])])
+
+    return add_leaves
+
+
 def search(tree: Tree, rows: DataFrame, queries: DataFrame, blocks: int, wanted: int, same_label: bool) -> DataFrame:
     """anchor, slot, found_id, score and rank: for each anchor and each of its
     ranges ``low[slot]`` to ``high[slot]`` the best ``wanted`` rows.
@@ -210,16 +222,12 @@ def search(tree: Tree, rows: DataFrame, queries: DataFrame, blocks: int, wanted:
         keys = ("leaf", "part", "block")
         return dealt.groupBy(*keys).cogroup(copied.groupBy(*keys)).applyInPandas(_compare(wanted, same_label), FOUND)
 
-    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["leaf"] = [[k for k in tree.meets(v, low, high) if k != home] for v, low, high, home in zip(batch["vector"], batch["low"], batch["high"], batch["home"])]
-            yield batch.explode("leaf").dropna(subset="leaf").astype({"leaf": int})
-
     first = reliable_checkpoint(_best(visit(queries.withColumn("leaf", F.col("home"))), wanted))
     full = first.where(F.col("rank") == wanted).groupBy("anchor").agg(F.map_from_entries(F.collect_list(F.struct("slot", "score"))).alias("reached"))
     narrowed = F.transform("low", lambda x, slot: F.greatest(x, F.try_element_at("reached", slot)))
     rest = queries.join(full, "anchor", "left").withColumn("low", narrowed).drop("reached")
-    return _best(first.drop("rank").union(visit(rest.mapInPandas(others, QUERY + ", leaf int"))), wanted)
+    visits = rest.mapInPandas(_other_leaves(tree), QUERY + ", leaves array<int>").withColumn("leaf", F.explode("leaves")).drop("leaves")
+    return _best(first.drop("rank").union(visit(visits)), wanted)
 
 
 def mine_hard_negatives(

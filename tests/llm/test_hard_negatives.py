@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fieldseal.llm.hard_negatives import mine_hard_negatives, plant, whole_numbers
+from fieldseal.llm.hard_negatives import FARTHEST, Tree, _other_leaves, mine_hard_negatives, plant, whole_numbers
 
 SCHEMA = "id long, label int, vector array<double>, rank string"
 
@@ -38,6 +39,18 @@ def test_tree_search_finds_what_a_full_comparison_finds(spark, monkeypatch):
     assert set(found) == wanted and len(found) == len(wanted) > 500
 
 
+def test_vectors_are_not_copied_for_every_leaf_of_a_batch():
+    vectors = np.random.default_rng(5).normal(size=(400, 4))
+    tree = Tree(float(np.sqrt((vectors**2).sum(1).max())))
+    tree.grow(tree.lifted(vectors), leaf_sample=10, fanout=4)
+    home = tree.deal(tree.lifted(vectors), measure=True)
+    every = [np.array([edge]) for edge in (-FARTHEST, FARTHEST)]
+    batch = pd.DataFrame({"vector": list(vectors), "home": home, "low": [every[0]] * 400, "high": [every[1]] * 400})
+    (out,) = _other_leaves(tree)(iter([batch]))
+    assert len(out) == 400 and tree.leaves > 30
+    assert all(sorted([*leaves, own]) == list(range(tree.leaves)) for leaves, own in zip(out["leaves"], home))
+
+
 def test_odd_rows(spark):
     rows = [
         (0, 1, [4.0, 3.0]), (0, 1, [4.0, 3.0]), (1, 1, [4.0]), (2, 1, [4.0]), (3, 2, [3.0, 0.0]), (4, 3, [3.0]),
