@@ -9,10 +9,13 @@ All other characters stay in place.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldseal.functions.keyed import keyed_digest
+from fieldseal.functions.keyed import SEPARATOR
 from fieldseal.operators.keyring import kept_secret
 from fieldseal.operators.lookup import lookup_join
 from fieldseal.plans.sealing import clear_and_keys
@@ -20,39 +23,46 @@ from fieldseal.session import fresh_path
 
 ROUNDS = 10
 MOST_DIGITS = 70
-WIDE = "decimal(38,0)"
 
 
 def only_digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def _permuted(digits: Column, key: Column, back: bool) -> Column:
-    """``digits`` after the rounds of the network, or before them."""
-    size = F.length(digits)
-    left = F.floor(size / 2).cast("int")
-
-    def added(turn: Column, other: Column, width: Column) -> Column:
-        digest = keyed_digest(key, turn, size, other)
-        high, low = (F.conv(F.substring(digest, at, 15), 16, 10).cast(WIDE) for at in (1, 16))
-        return ((high * F.lit(1 << 60).cast("decimal(19,0)")).cast(WIDE) + low).cast(WIDE) % _power(width)
-
-    def one_round(halves: Column, turn: Column) -> Column:
-        width = F.when(turn % 2 == 0, left).otherwise(size - left)
-        a, b = halves["a"], halves["b"]
-        if back:
-            return F.struct(F.pmod((b - added(turn, a, width)).cast(WIDE), _power(width)).cast(WIDE).alias("a"), a.alias("b"))
-        return F.struct(b.alias("a"), F.pmod((a + added(turn, b, width)).cast(WIDE), _power(width)).cast(WIDE).alias("b"))
-
-    number = lambda part: F.when(part == "", F.lit(0)).otherwise(part.cast(WIDE)).cast(WIDE)
-    halves = F.struct(number(F.substring(digits, F.lit(1), left)).alias("a"), number(F.substring(digits, left + 1, size)).alias("b"))
-    turns = F.sequence(F.lit(ROUNDS - 1), F.lit(0)) if back else F.sequence(F.lit(0), F.lit(ROUNDS - 1))
-    written = lambda h: F.concat(F.when(left > 0, F.lpad(h["a"].cast("string"), left, "0")).otherwise(""), F.lpad(h["b"].cast("string"), size - left, "0"))
-    return F.aggregate(turns, halves, one_round, written)
-
-
-def _power(width: Column) -> Column:
-    return F.rpad(F.lit("1"), width + 1, "0").cast(WIDE)
+def _token_maker(back: bool):
+    """A function over batches that replaces the digits of texts, or with ``back``
+    puts the earlier ones back.  A closure, so that the Python workers need no
+    import of this package."""
+    rounds, separator = range(ROUNDS), SEPARATOR.encode()
+    begun: dict[tuple[bytes, int], list[bytes]] = {}
+
+    def beginnings(key: bytes, size: int) -> list[bytes]:
+        """What each round's message begins with; few keys and sizes occur."""
+        if (key, size) not in begun:
+            begun[key, size] = [separator.join((key, b"%d" % turn, b"%d" % size, b"")) for turn in rounds]
+        return begun[key, size]
+
+    def replaced(text: str, key: bytes) -> str:
+        places = [at for at, character in enumerate(text) if "0" <= character <= "9"]
+        size = len(places)
+        left = size // 2
+        digits = "".join([text[at] for at in places])
+        a, b = int(digits[:left] or 0), int(digits[left:])
+        beginning, moduli = beginnings(key, size), (10**left, 10 ** (size - left))
+        for turn in reversed(rounds) if back else rounds:
+            digest = sha256(beginning[turn] + b"%d" % (a if back else b)).digest()
+            added, modulus = int.from_bytes(digest[:15], "big"), moduli[turn % 2]
+            a, b = ((b - added) % modulus, a) if back else (b, (a + added) % modulus)
+        written = (str(a).zfill(left) if left else "") + str(b).zfill(size - left)
+        characters = list(text)
+        for at, digit in zip(places, written):
+            characters[at] = digit
+        return "".join(characters)
+
+    def make(texts: pd.Series, keys: pd.Series) -> pd.Series:
+        return pd.Series([None if text is None or key is None else replaced(text, bytes(key)) for text, key in zip(texts, keys)], dtype=object)
+
+    return make
 
 
 def card_token(text: Column, key: Column, back: bool = False) -> Column:
@@ -61,11 +71,10 @@ def card_token(text: Column, key: Column, back: bool = False) -> Column:
     ``MOST_DIGITS`` digits are no card number and fail the job."""
     digits = only_digits(text)
     size = F.length(digits)
-    replaced = F.split(_permuted(digits, key, back), "")
-    between = F.split(text, "[0-9]", -1)
-    joined = F.array_join(F.zip_with(between, replaced, lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), "")
+    # Only texts with a bearable number of digits reach the function.
+    replaced = F.pandas_udf(_token_maker(back), "string")(F.when(size.between(1, MOST_DIGITS), text), key)
     failure = F.raise_error(F.lit(f"a card number has more than {MOST_DIGITS} digits")).cast("string")
-    return F.when(size > MOST_DIGITS, failure).when(size > 0, joined).otherwise(text)
+    return F.when(size > MOST_DIGITS, failure).when(size > 0, replaced).otherwise(text)
 
 
 def card_tokenize(spark: SparkSession, tables_dir: str, key_id: str = "mk-pci-2025", output: str | None = None, token_key: str | None = None) -> DataFrame:

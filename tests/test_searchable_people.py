@@ -91,3 +91,10 @@ def test_tokens_of_every_length_are_a_permutation(spark):
     assert all(r.back == r.t for r in rows) and len({r.token for r in rows}) == len(texts)
     with pytest.raises(Exception, match="more than 70 digits"):
         spark.createDataFrame([("1" * 71, b"k")], "t string, k binary").select(card_tokens.card_token(F.col("t"), F.col("k"))).collect()
+
+
+def test_tokens_stay_those_of_earlier_runs(spark):
+    frame = spark.createDataFrame([("4111-1111 1111-1234", b"k" * 32)], "t string, k binary")  # a made-up card number
+    made = frame.select(card_tokens.card_token(F.col("t"), F.col("k")).alias("token"))
+    assert made.first().token == "2649-1168 4280-0526"
+    assert "decimal" not in made._jdf.queryExecution().optimizedPlan().toString()  # slow arithmetic
