@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fieldseal.operators.envelope import unseal
+from fieldseal.sources.csv_files import read_csv, write_csv
 
 
 def mentions(df, name):
@@ -14,3 +15,9 @@ def test_a_cell_is_decrypted_once(spark):
     ring = spark.createDataFrame([("YWJj", b"k" * 32)], "wrapped_key string, data_key binary")
     for on_error in ("raise", "null", "message"):
         assert mentions(unseal(cells, ["cell"], ring=ring, on_error=on_error, status_names={"cell": "status"}), "aesDecrypt") == 1
+
+
+def test_a_large_partition_becomes_several_csv_files(spark, tmp_path):
+    write_csv(spark.range(0, 120_000, 1, 1), f"{tmp_path}/rows")
+    assert len(list((tmp_path / "rows").glob("*.csv"))) == 3
+    assert read_csv(spark, f"{tmp_path}/rows", schema="id long").distinct().count() == 120_000
