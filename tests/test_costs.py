@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fieldseal.operators.envelope import unseal
+from fieldseal.plans.sealing import bound_cell_seal
 from fieldseal.sources.csv_files import read_csv, write_csv
 
 
@@ -21,3 +22,9 @@ def test_a_large_partition_becomes_several_csv_files(spark, tmp_path):
     write_csv(spark.range(0, 120_000, 1, 1), f"{tmp_path}/rows")
     assert len(list((tmp_path / "rows").glob("*.csv"))) == 3
     assert read_csv(spark, f"{tmp_path}/rows", schema="id long").distinct().count() == 120_000
+
+
+def test_bound_cells_are_not_sealed_again_to_find_headers(spark, small, monkeypatch):
+    monkeypatch.setattr("fieldseal.operators.envelope.resolve_keyring", None)
+    rows = bound_cell_seal(spark, small).collect()
+    assert rows and all(r.ssn_ok in (True, None) and r.card_ok in (True, None) and not r.swapped_ssn_opens for r in rows)
