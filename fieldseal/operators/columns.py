@@ -80,21 +80,24 @@ def decrypt_columns(
     """
     targets = resolve_targets(df, columns)
     k = key_column(df.sparkSession, key)
+    # Each step is a column of its own, since later ones refer to it more than once.
+    text, decoded, opened = ([f"__fs_{step}{i}" for i in range(len(targets))] for step in ("text", "decoded", "opened"))
+    staged = df.withColumns({t: strip_line_breaks(quoted(c)) for t, c in zip(text, targets)})
+    staged = staged.withColumns({d: F.try_to_binary(F.col(t), F.lit("base64")) for d, t in zip(decoded, text)})
+    # Decoding ignores spare bits and missing padding, so only text that encodes back to itself counts.
+    payloads = [F.when(to_base64(F.col(d)) == F.col(t), F.col(d)) for d, t in zip(decoded, text)]
+    staged = staged.withColumns({o: gcm_try_decrypt(payload, k) for o, payload in zip(opened, payloads)})
     exprs = {}
-    for c in targets:
+    for c, o in zip(targets, opened):
         out = (names or {}).get(c) or (c + suffix if suffix else c)
-        text = strip_line_breaks(quoted(c))
-        decoded = F.try_to_binary(text, F.lit("base64"))
-        # Decoding ignores spare bits and missing padding, so only text that encodes back to itself counts.
-        payload = F.when(to_base64(decoded) == text, decoded)
-        plain = gcm_try_decrypt(payload, k)
+        plain = F.col(o)
         value = from_plaintext(plain, (types or {}).get(c))
         if strict:
             value = F.when(quoted(c).isNull() | plain.isNotNull(), value).otherwise(
                 F.raise_error(F.lit(f"a cell of column {c} does not decrypt under the supplied key"))
             )
         exprs[out] = value
-    return df.withColumns(exprs)
+    return staged.withColumns(exprs).drop(*text, *decoded, *opened)
 
 
 def random_key() -> bytes:

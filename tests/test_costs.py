@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fieldseal.operators.columns import decrypt_columns
 from fieldseal.operators.envelope import unseal
 from fieldseal.plans.sealing import bound_cell_seal
 from fieldseal.sources.csv_files import read_csv, write_csv
@@ -28,3 +29,8 @@ def test_bound_cells_are_not_sealed_again_to_find_headers(spark, small, monkeypa
     monkeypatch.setattr("fieldseal.operators.envelope.resolve_keyring", None)
     rows = bound_cell_seal(spark, small).collect()
     assert rows and all(r.ssn_ok in (True, None) and r.card_ok in (True, None) and not r.swapped_ssn_opens for r in rows)
+
+
+def test_a_cell_under_a_supplied_key_is_decrypted_once(spark):
+    cells = spark.createDataFrame([(1, "YWJj")], "id long, cell string")
+    assert mentions(decrypt_columns(cells, ["cell"], b"k" * 32), "aesDecrypt") == 1
