@@ -21,5 +21,7 @@ def keyed_digest(key: Column, *parts: Column | str) -> Column:
 
 def keyed_tag(key: Column, *parts: Column | str) -> Column:
     """A 64-bit number made from the keyed digest; NULL if a part is NULL."""
-    digest = keyed_digest(key, *parts)
-    return F.when(digest.isNotNull(), F.xxhash64(digest))
+    known = key.isNotNull()
+    for part in parts:
+        known = known if isinstance(part, str) else known & part.isNotNull()
+    return F.when(known, F.xxhash64(keyed_digest(key, *parts)))

@@ -57,10 +57,13 @@ def _number(value: Column, dtype: T.DataType) -> Column:
 
 
 def range_index(value: Column, dtype: T.DataType, key: Column, name: str) -> Column:
-    """Tags of the intervals that hold ``value``, smallest first; NULL for NULL."""
-    number = _number(value, dtype)
-    tags = [keyed_tag(key, name, F.lit(level), F.shiftright(number, 4 * level)) for level in range(levels(dtype))]
-    return F.when(value.isNotNull(), F.array(*tags))
+    """Tags of the intervals that hold ``value``, smallest first; NULL for NULL.
+    ``key`` must be a column of the table, not a subquery."""
+    # One small expression for all levels: written out for each, they make up
+    # a method too long for the JVM to compile.
+    places = F.array(*[F.struct(F.lit(level).alias("level"), F.lit(4 * level).alias("bits")) for level in range(levels(dtype))])
+    tags = lambda number: F.transform(places, lambda p: keyed_tag(key, name, p["level"], F.call_function("shiftright", number, p["bits"])))
+    return F.when(value.isNotNull(), F.get(F.transform(F.array(_number(value, dtype)), tags), 0))
 
 
 def intervals(low: Bound, high: Bound, dtype: T.DataType) -> list[tuple[int, int]]:
@@ -97,7 +100,8 @@ def seal_with_range_index(clear: DataFrame, columns: list[str], master_keys: Dat
     of each in ``<column>_range``.  The index key is kept in ``output/index_key``."""
     key = kept_secret(clear.sparkSession, master_keys, key_id, f"{output}/index_key")
     types = {f.name: f.dataType for f in clear.schema.fields}
-    indexed = clear.withColumns({f"{c}_range": range_index(F.col(c), types[c], key, c) for c in columns})
+    keyed = clear.withColumn("__key", key)
+    indexed = keyed.withColumns({f"{c}_range": range_index(F.col(c), types[c], F.col("__key"), c) for c in columns}).drop("__key")
     seal(indexed, columns, generate_keyring(clear.sparkSession, master_keys, key_id, columns)).write.parquet(f"{output}/sealed")
 
 

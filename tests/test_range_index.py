@@ -6,6 +6,7 @@ import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldseal.plans import range_index
@@ -57,3 +58,9 @@ def test_intervals_cover_a_range_exactly(low, high):
 def test_amounts_that_do_not_fit_are_refused():
     with pytest.raises(ValueError):
         range_index.levels(T.DecimalType(20, 2))
+
+
+def test_the_tags_of_all_levels_are_one_expression(spark):
+    days = spark.createDataFrame([(datetime.date(1980, 1, 2), b"k")], "day date, key binary")
+    indexed = days.select(range_index.range_index(F.col("day"), DATE, F.col("key"), "day").alias("tags"))
+    assert len(indexed.first().tags) == 7 and indexed._jdf.queryExecution().optimizedPlan().toString().count("sha2") == 1
