@@ -11,12 +11,16 @@ which names share a fragment.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from hashlib import sha256
 
+import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldseal.functions.keyed import keyed_tag
+from fieldseal.functions.keyed import SEPARATOR, keyed_tag
 from fieldseal.operators.envelope import seal, unseal
 from fieldseal.operators.keyring import generate_keyring, kept_secret
 from fieldseal.plans.sealing import clear_and_keys
@@ -24,6 +28,7 @@ from fieldseal.session import fresh_path, reliable_checkpoint
 
 NAME = "first_last_name"
 LONGEST = 3
+REMEMBERED = 1 << 18
 TERMS = ("Quiza", "dor", "el K", "é")
 
 
@@ -33,6 +38,28 @@ def _fragments(text: Column, size: int | Column) -> Column:
     return F.when(starts > 0, F.transform(F.sequence(F.lit(1), starts), lambda at: F.substring(text, at, F.lit(size) if isinstance(size, int) else size))).otherwise(F.array())
 
 
+def _name_tagger():
+    """The tags of every fragment of a batch of names, equal to those of ``_tags``.
+    Names share most fragments, so a task remembers the tags that it has made.
+    A closure, so that the Python workers need no import of this package."""
+    middle, sizes = f"{SEPARATOR}{NAME}{SEPARATOR}".encode(), range(1, LONGEST + 1)
+
+    def tags(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        @lru_cache(REMEMBERED)
+        def tag(key: bytes, fragment: str) -> int:
+            number = xxhash.xxh64_intdigest(sha256(key + middle + fragment.encode()).hexdigest(), 42)
+            return number - (1 << 64) if number >> 63 else number
+
+        def of_name(name: str | None, key: bytes) -> list[int]:
+            fragments = dict.fromkeys(name[at : at + size] for size in sizes for at in range(len(name) - size + 1)) if name else ()
+            return [tag(key, fragment) for fragment in fragments]
+
+        for names, keys in batches:
+            yield pd.Series([of_name(name, bytes(key)) for name, key in zip(names, keys)], dtype=object)
+
+    return tags
+
+
 def _tags(fragments: Column) -> Column:
     return F.array_distinct(F.transform(fragments, lambda fragment: keyed_tag(F.col("__key"), NAME, fragment)))
 
@@ -41,8 +68,8 @@ def seal_with_name_index(clear: DataFrame, master_keys: DataFrame, key_id: str,
     """Write ``clear`` to ``output/sealed`` with the name sealed and the tags of
     its fragments in ``name_index``.  The index key is kept in ``output/index_key``."""
     keyed = clear.withColumn("__key", kept_secret(clear.sparkSession, master_keys, key_id, f"{output}/index_key"))
-    fragments = F.concat(*[_fragments(F.col(NAME), size) for size in range(1, LONGEST + 1)])
-    indexed = keyed.withColumn("name_index", _tags(fragments)).drop("__key")
+    tags = F.pandas_udf(_name_tagger(), "array<bigint>")(NAME, "__key")
+    indexed = keyed.withColumn("name_index", F.when(F.col(NAME).isNotNull(), tags)).drop("__key")
     seal(indexed, [NAME], generate_keyring(clear.sparkSession, master_keys, key_id, [NAME])).write.parquet(f"{output}/sealed")
 
 

@@ -98,3 +98,12 @@ def test_tokens_stay_those_of_earlier_runs(spark):
     made = frame.select(card_tokens.card_token(F.col("t"), F.col("k")).alias("token"))
     assert made.first().token == "2649-1168 4280-0526"
     assert "decimal" not in made._jdf.queryExecution().optimizedPlan().toString()  # slow arithmetic
+
+
+def test_tags_of_names_equal_those_of_search_terms(spark):
+    names = ["Ann Anna", "é\U0001f600", "a", "", None]
+    frame = spark.createDataFrame([(n, b"k" * 32) for n in names], f"{name_index.NAME} string, __key binary")
+    fragments = F.concat(*[name_index._fragments(F.col(name_index.NAME), size) for size in (1, 2, 3)])
+    tags = F.pandas_udf(name_index._name_tagger(), "array<bigint>")(name_index.NAME, "__key")
+    rows = frame.select(name_index._tags(fragments).alias("term"), tags.alias("name")).collect()
+    assert [r.name for r in rows] == [r.term or [] for r in rows] and len(rows[0].name) == 14
