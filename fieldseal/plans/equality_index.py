@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldseal.operators.envelope import seal
 from fieldseal.operators.keyring import generate_keyring, kept_keyring
-from fieldseal.operators.lookup import lookup_join
+from fieldseal.operators.lookup import with_copies
 from fieldseal.plans.common import PROTECTED, SHORT
 from fieldseal.plans.sealing import clear_and_keys
 from fieldseal.session import fresh_path
@@ -48,11 +48,12 @@ def equality_index_seal(
     indexed = clear.withColumns({f"{SHORT[c]}_index": equality_index(F.col(c), key, c) for c in PROTECTED})
     seal(indexed, PROTECTED, generate_keyring(spark, keys, key_id, list(PROTECTED))).write.parquet(f"{output}/sealed")
 
-    records = spark.read.parquet(f"{output}/sealed").select("record_id", "ssn_index", "card_index").distinct()
-    counted = records
+    # Digests travel as bytes, half as long as their text, and the records are
+    # made distinct once, for both counts and the result.
+    indexes = [f"{short}_index" for short in SHORT.values()]
+    distinct = spark.read.parquet(f"{output}/sealed").select("record_id", *[F.unhex(index).alias(index) for index in indexes]).distinct()
+    distinct.write.parquet(f"{output}/indexes")
+    counted = spark.read.parquet(f"{output}/indexes")
     for short in SHORT.values():
-        index = f"{short}_index"
-        shared = records.filter(F.col(index).isNotNull()).groupBy(F.col(index).alias("__shared")).agg(F.count("*").alias("__n")).filter("__n > 1")
-        number = F.when(F.col(index).isNull(), 0).otherwise(F.coalesce("__n", F.lit(1))).cast("bigint")
-        counted = lookup_join(counted, shared, [index], ["__shared"]).withColumn(f"{short}_records", number).drop("__shared", "__n")
-    return counted
+        counted = with_copies(counted, f"{short}_index", f"{short}_records")
+    return counted.withColumns({index: F.lower(F.hex(index)) for index in indexes})

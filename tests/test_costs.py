@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from fieldseal.operators.columns import decrypt_columns
 from fieldseal.operators.envelope import unseal
+from fieldseal.operators.lookup import with_copies
 from fieldseal.plans.sealing import bound_cell_seal
 from fieldseal.sources.csv_files import read_csv, write_csv
 
@@ -34,3 +37,11 @@ def test_bound_cells_are_not_sealed_again_to_find_headers(spark, small, monkeypa
 def test_a_cell_under_a_supplied_key_is_decrypted_once(spark):
     cells = spark.createDataFrame([(1, "YWJj")], "id long, cell string")
     assert mentions(decrypt_columns(cells, ["cell"], b"k" * 32), "aesDecrypt") == 1
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_copies_are_counted_without_repeating_the_shared_values(spark, broadcast_rows):
+    rows = spark.createDataFrame([(i, value) for i, value in enumerate(["a", "b", None, "a", None, "c", "a", "b"])], "id long, value string")
+    counted = with_copies(rows, "value", "copies", broadcast_rows=broadcast_rows)
+    assert [r.copies for r in counted.orderBy("id").collect()] == [3, 2, 0, 3, 0, 1, 3, 2]
+    assert mentions(counted, "Generate") == 0
