@@ -354,7 +354,8 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     across = found.where("window IS NOT NULL").repartition("window").sortWithinPartitions("window").mapInPandas(_found_twice, found.schema)
     partly = reduce(DataFrame.union, whole, found.where("window IS NULL").union(across).select("anchor", "digest", "lower", "upper"))
     wholly = kinds.where("n > 1").select("anchor", "digest", F.lit(0).alias("lower"), F.col("windows").alias("upper"))
-    ranges = wholly.union(partly.join(kinds.where("n = 1").select("anchor", "digest"), ["anchor", "digest"]))
+    # Stored, since each task that collects rows is sent the whole plan behind them
+    ranges = _stored(wholly.union(partly.join(kinds.where("n = 1").select("anchor", "digest"), ["anchor", "digest"])))
     return (
         cut.join(ranges, ["anchor", "digest"])
         .groupBy("row").agg(F.collect_list(F.struct((F.col("start") + F.col("lower")).alias("a"), (F.col("start") + F.col("upper") + length - 1).alias("b"))).alias("r"))

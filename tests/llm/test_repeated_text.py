@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from fieldseal.llm import repeated_text
-from fieldseal.llm.repeated_text import common_prefixes, remove_repeats, suffix_array
+from fieldseal.llm.repeated_text import common_prefixes, remove_repeats, repeated_ranges, suffix_array
 
 SCHEMA = "doc_id long, text string, start int, row string"
 
@@ -66,3 +66,9 @@ def test_repeated_rows_and_empty_table(spark):
     both = remove_repeats(spark.createDataFrame([(1, text, 0, ""), (1, text, 0, ""), (None, None, None, None)], SCHEMA)).collect()
     assert sorted((r.n_bytes, r.n_removed) for r in both) == [(0, 0), (len(text), len(text)), (len(text), len(text))]
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_the_search_is_no_part_of_the_plan_that_collects_its_ranges(spark):
+    texts = spark.createDataFrame([(i, "x" * 300) for i in range(3)], "row long, text string")
+    plan = repeated_ranges(texts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" not in plan and "Union" not in plan
