@@ -4,11 +4,13 @@ newly sealed records into a sealed table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldseal.operators.envelope import seal, unseal
-from fieldseal.operators.keyring import KeyRing, generate_keyring, resolve_keyring
+from fieldseal.operators.keyring import KeyRing, generate_keyring, headers_in, open_headers, resolve_keyring
 from fieldseal.operators.lookup import lookup_join
 from fieldseal.operators.sql_function import register_decrypt_function, register_live_decrypt_function
 from fieldseal.plans.common import PROTECTED, sealed_and_keys, spread, table
@@ -127,17 +129,25 @@ def sql_function_live_keys(
     return spark.read.parquet(f"{output}/all_keys").unionByName(spark.read.parquet(f"{output}/withdrawn"))
 
 
-def upsert_by_key(spark: SparkSession, target: str, updates: DataFrame, key: str, staging: str) -> DataFrame:
+def upsert_by_key(
+    spark: SparkSession,
+    target: str,
+    updates: DataFrame,
+    key: str,
+    staging: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Merge ``updates`` into catalog table ``target`` by ``key``.
 
     Update rows replace target rows with the same key or are inserted; target
     rows without an update are kept.  Repeated update rows for one key are one
-    row.  The merged rows are staged with their ``action`` and then written over
-    the target, so the target holds each key once.  Returns the staged rows.
+    row, which ``prepare`` then brings into the form of the target.  The merged
+    rows are staged with their ``action`` and then written over the target, so
+    the target holds each key once.  Returns the staged rows.
     """
     current = spark.table(target)
     cols = current.columns
-    incoming = updates.select(*cols).dropDuplicates([key])
+    incoming = prepare(updates.select(*cols).dropDuplicates([key]))
     old = current.select(*[F.col(c).alias(f"__old_{c}") for c in cols])
     new = incoming.select(*[F.col(c).alias(f"__new_{c}") for c in cols])
     merged = old.join(new, F.col(f"__old_{key}") == F.col(f"__new_{key}"), "full_outer")
@@ -162,9 +172,14 @@ def upsert_sealed_by_record(
     name = fresh_name("sealed_target")
     cols = target_rows.columns
     target_rows.write.option("path", f"{output}/table").saveAsTable(name)
-    sealed_updates = seal(updates.select(*cols), PROTECTED, ring)
-    staged = upsert_by_key(spark, name, sealed_updates, "record_id", f"{output}/staging")
-    opened = unseal(staged, PROTECTED, master_keys)
+    # Records are sealed once repeats are gone: clear rows are a fraction of the size to sort and shuffle.
+    staged = upsert_by_key(
+        spark, name, updates.select(*cols), "record_id", f"{output}/staging", prepare=lambda rows: seal(rows, PROTECTED, ring)
+    )
+    # New cells bear the headers of ``ring``, so only kept records are searched for others.
+    kept = headers_in(staged.filter(F.col("action") == "kept"), PROTECTED).select("wrapped_key")
+    headers = kept.union(ring.frame.select("wrapped_key"))
+    opened = unseal(staged, PROTECTED, ring=open_headers(headers, master_keys))
     return opened.select("record_id", "first_last_name", "ssn", "credit_card_number", "action")
 
 

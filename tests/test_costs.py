@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from fieldseal.operators.columns import decrypt_columns
-from fieldseal.operators.envelope import unseal
+from fieldseal.operators.envelope import seal, unseal
 from fieldseal.operators.lookup import with_copies
+from fieldseal.plans import warehouse
+from fieldseal.plans.common import PROTECTED
 from fieldseal.plans.sealing import bound_cell_seal
 from fieldseal.sources.csv_files import read_csv, write_csv
 
@@ -45,3 +47,24 @@ def test_copies_are_counted_without_repeating_the_shared_values(spark, broadcast
     counted = with_copies(rows, "value", "copies", broadcast_rows=broadcast_rows)
     assert [r.copies for r in counted.orderBy("id").collect()] == [3, 2, 0, 3, 0, 1, 3, 2]
     assert mentions(counted, "Generate") == 0
+
+
+def test_merged_records_are_sealed_once_repeats_are_gone(spark, monkeypatch):
+    # Numbers and master keys are made up for this test.
+    schema = "record_id long, first_last_name string, ssn string, credit_card_number string"
+    keys = spark.createDataFrame([("old", b"o" * 32), ("new", b"n" * 32)], "key_id string, master_key binary")
+    target = spark.createDataFrame([(1, "A", "1", None), (2, "B", "2", "22")], schema)
+    updates = spark.createDataFrame([(2, "C", "3", "33")] * 5 + [(3, "D", None, "44")] * 4, schema)
+    sealed = []
+
+    def counted(rows, *args):
+        sealed.append(rows.count())
+        return seal(rows, *args)
+
+    monkeypatch.setattr(warehouse, "seal", counted)
+    old, new = (warehouse.fresh_ring(spark, keys, name) for name in ("old", "new"))
+    merged = warehouse.upsert_sealed_by_record(spark, seal(target, PROTECTED, old), updates, keys, new)
+    assert sorted(map(tuple, merged.collect())) == [
+        (1, "A", "1", None, "kept"), (2, "C", "3", "33", "updated"), (3, "D", None, "44", "inserted"),
+    ]
+    assert sealed == [2]
