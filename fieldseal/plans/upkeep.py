@@ -15,7 +15,7 @@ from fieldseal.functions.cells import cell_parts, envelope
 from fieldseal.functions.codec import gcm_try_decrypt, to_base64
 from fieldseal.operators.columns import decrypt_columns
 from fieldseal.operators.envelope import seal, unseal
-from fieldseal.operators.keyring import KeyRing, open_headers
+from fieldseal.operators.keyring import KeyRing, open_headers, resolve_keyring
 from fieldseal.operators.lookup import lookup_join, pinned
 from fieldseal.plans.common import PROTECTED, STATUS_NAMES, sealed_and_keys
 from fieldseal.plans.key_audits import payload_bytes, protected_cells
@@ -181,4 +181,5 @@ def migrate_to_envelopes(old: DataFrame, cells: Mapping[str, str], key: bytes, r
     seal(clear, list(cells), ring).write.parquet(output)
     new = old.sparkSession.read.parquet(output)
     lengths = {f"__{c}_len": payload_bytes(F.col(c)).cast("int") for c in cells}
-    return unseal(new.withColumns(lengths), list(cells), master_keys, on_error="raise").select("record_id", *cells, *lengths)
+    opener = resolve_keyring(ring, list(cells), master_keys)
+    return unseal(new.withColumns(lengths), list(cells), ring=opener, on_error="raise").select("record_id", *cells, *lengths)

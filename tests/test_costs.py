@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from fieldseal.operators.columns import decrypt_columns
+from fieldseal.operators.columns import decrypt_columns, encrypt_columns
 from fieldseal.operators.envelope import seal, unseal
+from fieldseal.operators.keyring import generate_keyring
 from fieldseal.operators.lookup import with_copies
 from fieldseal.plans import warehouse
 from fieldseal.plans.common import PROTECTED
 from fieldseal.plans.sealing import bound_cell_seal
+from fieldseal.plans.upkeep import migrate_to_envelopes
 from fieldseal.sources.csv_files import read_csv, write_csv
 
 
@@ -17,6 +21,10 @@ def mentions(df, name):
     return df._jdf.queryExecution().optimizedPlan().toString().count(name)
 
 
+def scans(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+
+
 def test_a_cell_is_decrypted_once(spark):
     cells = spark.createDataFrame([(1, "YWJj::YWJj")], "id long, cell string")
     ring = spark.createDataFrame([("YWJj", b"k" * 32)], "wrapped_key string, data_key binary")
@@ -68,3 +76,18 @@ def test_merged_records_are_sealed_once_repeats_are_gone(spark, monkeypatch):
         (1, "A", "1", None, "kept"), (2, "C", "3", "33", "updated"), (3, "D", None, "44", "inserted"),
     ]
     assert sealed == [2]
+
+
+def test_migrated_cells_are_read_back_in_one_scan(spark, tmp_path):
+    # Numbers and keys are made up for this test.
+    keys = spark.createDataFrame([("new", b"n" * 32)], "key_id string, master_key binary")
+    rows = [(1, "1", "11"), (2, None, ""), (2, None, ""), (3, "é", None), (None, None, None)]
+    cells = {"ssn": "old_ssn", "credit_card_number": "old_card"}
+    for name, some in (("rows", rows), ("none", [])):
+        clear = spark.createDataFrame(some, "record_id long, ssn string, credit_card_number string")
+        old = encrypt_columns(clear, PROTECTED, b"o" * 32, names=cells)
+        ring = generate_keyring(spark, keys, "new", list(PROTECTED))
+        moved = migrate_to_envelopes(old, cells, b"o" * 32, ring, keys, f"{tmp_path}/{name}")
+        assert scans(moved) == 1
+        size = lambda v: None if v is None else len(v.encode()) + 28
+        assert Counter(map(tuple, moved.collect())) == Counter((i, s, c, size(s), size(c)) for i, s, c in some)
