Typed columns: open the ring's own keys instead of reading the CSV files for them

Symptom: The sealed CSV files were read and parsed twice, once only to list the wrapped keys in their cells.
Evidence: At 1.15 million records one stage parsed all files again for 96 rows of headers, in 8 of 65 seconds of task time; 3,450,023 rows were read in all.
Fix: The wrapped keys of the ring that sealed the files are opened with the master keys, so the files are parsed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1352 -> 1334 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 6.51 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6234 -> 6192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 77.25 -> 39.14 GB, longest task 49 -> 59 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1431 -> 1245 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 6.51 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,7 +11,7 @@ from fieldseal.functions import status as S
 from fieldseal.functions.cells import header_of
 from fieldseal.operators.columns import decrypt_columns, encrypt_columns, random_key
 from fieldseal.operators.envelope import seal, unseal
-from fieldseal.operators.keyring import generate_group_keyring, generate_keyring, open_headers
+from fieldseal.operators.keyring import generate_group_keyring, generate_keyring, open_headers, resolve_keyring
 from fieldseal.operators.verify import compare
 from fieldseal.plans.common import PROTECTED, STATUS_NAMES, spread, table
 from fieldseal.session import fresh_path
@@ -110,7 +110,7 @@ def typed_column_roundtrip(spark: SparkSession, tables_dir: str, key_id: str = "
     output = output or fresh_path(spark, "typed_csv")
     write_csv(seal(source, TYPED, ring), output)
     back = read_csv(spark, output, schema="record_id bigint, " + ", ".join(f"{c} string" for c in TYPED))
-    return unseal(back, TYPED, keys, on_error="raise", types=types)
+    return unseal(back, TYPED, ring=resolve_keyring(ring, TYPED, keys), on_error="raise", types=types)
 
 
 def long_text_roundtrip(spark: SparkSession, tables_dir: str, key_id: str = "mk-pci-2025", output: str | None = None) -> DataFrame:

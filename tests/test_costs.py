@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -12,7 +14,7 @@ from fieldseal.operators.keyring import generate_keyring
 from fieldseal.operators.lookup import with_copies
 from fieldseal.plans import warehouse
 from fieldseal.plans.common import PROTECTED
-from fieldseal.plans.sealing import bound_cell_seal
+from fieldseal.plans.sealing import TYPED, bound_cell_seal, typed_column_roundtrip
 from fieldseal.plans.upkeep import migrate_to_envelopes
 from fieldseal.sources.csv_files import read_csv, write_csv
 
@@ -21,8 +23,8 @@ def mentions(df, name):
     return df._jdf.queryExecution().optimizedPlan().toString().count(name)
 
 
-def scans(df):
-    return df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+def scans(df, kind):
+    return df._jdf.queryExecution().executedPlan().toString().count(f"FileScan {kind}")
 
 
 def test_a_cell_is_decrypted_once(spark):
@@ -88,6 +90,22 @@ def test_migrated_cells_are_read_back_in_one_scan(spark, tmp_path):
         old = encrypt_columns(clear, PROTECTED, b"o" * 32, names=cells)
         ring = generate_keyring(spark, keys, "new", list(PROTECTED))
         moved = migrate_to_envelopes(old, cells, b"o" * 32, ring, keys, f"{tmp_path}/{name}")
-        assert scans(moved) == 1
+        assert scans(moved, "parquet") == 1
         size = lambda v: None if v is None else len(v.encode()) + 28
         assert Counter(map(tuple, moved.collect())) == Counter((i, s, c, size(s), size(c)) for i, s, c in some)
+
+
+def test_typed_cells_are_read_back_in_one_scan(spark, tmp_path):
+    # Records and the master key are made up for this test.
+    keys = spark.createDataFrame([("mk", b"k" * 32)], "key_id string, master_key binary")
+    opened = datetime(2024, 1, 2, 3, 4, 5, 678901)
+    rows = [(1, date(1990, 2, 3), Decimal("12.30"), opened, True), (2, None, Decimal("-0.01"), None, False)]
+    rows += [rows[1], (3, None, None, None, None), (None, date(1, 1, 1), None, opened, None)]
+    schema = "record_id long, birth_date date, credit_limit decimal(12,2), opened_at timestamp_ntz, card_active boolean"
+    for name, some in (("rows", rows), ("none", [])):
+        folder = f"{tmp_path}/{name}"
+        spark.createDataFrame(some, schema).write.parquet(f"{folder}/cardholder_records.parquet")
+        keys.write.parquet(f"{folder}/master_keys.parquet")
+        back = typed_column_roundtrip(spark, folder, "mk")
+        assert scans(back, "csv") == 1 and back.columns == ["record_id", *TYPED]
+        assert Counter(map(tuple, back.collect())) == Counter(some)
